@@ -82,24 +82,35 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically (write aside, then rename)."""
-    fs, jpath = _fs(spark, path)
+    """Commit a small text record under folder ``path``.
+
+    Every commit is a new file named by a zero-padded sequence number and is
+    written aside, then renamed into place (rename is atomic and never
+    overwrites); :func:`read_marker` returns the newest record.
+    """
+    fs, jdir = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp-" + uuid.uuid4().hex)
+    existing = [s.getPath().getName() for s in fs.listStatus(jdir)] if fs.exists(jdir) else []
+    seq = max([int(n) for n in existing if n.isdigit()], default=-1) + 1
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}/.tmp-{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if not fs.rename(tmp, jpath):
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{path}/{seq:020d}")):
         fs.delete(tmp, False)
-        raise RuntimeError(f"could not publish {path}")
+        raise RuntimeError(f"another writer committed {path}/{seq:020d} first")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
+    """The newest record committed by :func:`write_marker`, or None."""
+    fs, jdir = _fs(spark, path)
+    if not fs.exists(jdir):
+        return None
+    names = sorted(n for n in (s.getPath().getName() for s in fs.listStatus(jdir)) if n.isdigit())
+    if not names:
         return None
     jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{path}/{names[-1]}"))
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         lines = []
