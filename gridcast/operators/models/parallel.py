@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_by_region(df: DataFrame, tasks_per_core: int = 2) -> DataFrame:
+def spread_by_region(df: DataFrame, tasks_per_core: int = 8) -> DataFrame:
     """Hash-partition by region into a fixed number of partitions.
 
     Model fitting is CPU-bound on little data, so adaptive coalescing (which
     sizes partitions by bytes) would pack every region into one task; an
     explicit partition count keeps regions spread over all cores, and the
     grouped function that follows reuses this partitioning without another
-    shuffle.
+    shuffle.  Fitting time varies a lot between regions (early stopping), so
+    there are several partitions per core: few regions share a partition and
+    the scheduler hands the next partition to whichever core is free.
     """
     n = max(1, df.sparkSession.sparkContext.defaultParallelism * tasks_per_core)
     return df.repartition(n, "region")
