@@ -16,75 +16,33 @@ from pyspark.sql import functions as F
 #   M/d/yyyy h:mm:ss AM/PM                       (12-hour clock, marker in any case)
 #   yyyy-MM-ddTHH:mm:ss                          (ISO local date-time)
 # Month, day and hour written with one pattern letter take one or two digits.
-US_24H_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?\z"
-US_12H_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) ([AaPp][Mm])\z"
-ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+# One pattern covering every accepted layout; the per-layout parse below then
+# validates the calendar and clock strictly (2/30 and 24:00 give null).
+ACCEPTED_PATTERN = (r"^(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?: [AaPp][Mm])?)?)?"
+                    r"|[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})\z")
+PARSE_FORMATS = ("M/d/yyyy", "M/d/yyyy H:mm", "M/d/yyyy H:mm:ss", "M/d/yyyy h:mm:ss a",
+                 "yyyy-MM-dd'T'HH:mm:ss")
 
 
-def with_observation_time(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add ``out``: the balance date text in column ``text`` as wall-clock TIMESTAMP_NTZ.
+def observation_time(text: Column | str) -> Column:
+    """Parse a balance date field into wall-clock TIMESTAMP_NTZ, or null.
 
     Accepts the layouts above; anything else, impossible calendar dates
     (2/30, 4/31) and out-of-range clock fields give null, never a date rolled
-    into the next month.  The layout is chosen once, the text is split once
-    into numeric tokens, and ``try_make_timestamp_ntz`` validates the
-    calendar, so no session time zone is involved.  Intermediate columns keep
-    each regular expression to one evaluation per row.
+    into the next month.  One regular expression screens the text and Spark's
+    strict datetime parser tries each layout; the expression stays compact
+    so the optimizer can copy it freely.  Parsing happens in the session
+    time zone and is converted back to wall-clock time, so sessions should
+    run in UTC (as :func:`gridcast.session.build_session` sets).
     """
-    src = F.col(text)
-    kind = (F.when(src.rlike(US_24H_PATTERN), F.lit(1))
-            .when(src.rlike(US_12H_PATTERN), F.lit(2))
-            .when(src.rlike(ISO_PATTERN), F.lit(3)))
-    staged = df.withColumn("_dt_kind", kind).withColumn(
-        "_dt_tok", F.when(F.col("_dt_kind").isNotNull(),
-                          F.transform(F.regexp_extract_all(src, F.lit(r"([0-9]+)"), 1),
-                                      lambda x: x.try_cast("int"))))
-    k, tok = F.col("_dt_kind"), F.col("_dt_tok")
-
-    def part(i: int, default: int | None = None) -> Column:
-        value = F.get(tok, i)
-        return F.coalesce(value, F.lit(default)) if default is not None else value
-
-    iso = k == 3
-    year = F.when(iso, part(0)).otherwise(part(2))
-    month = F.when(iso, part(1)).otherwise(part(0))
-    day = F.when(iso, part(2)).otherwise(part(1))
-    clock, minute, second = part(3, 0), part(4, 0), part(5, 0)
-    is_pm = F.upper(F.substring(src, -2, 2)) == F.lit("PM")
-    hour = F.when(k == 2, F.when(clock.between(1, 12),
-                                 F.pmod(clock, F.lit(12)) + F.when(is_pm, F.lit(12)).otherwise(F.lit(0))))
-    hour = hour.otherwise(clock)
-    staged = staged.withColumn("_dt_hour", hour)
-    h = F.col("_dt_hour")
-    valid = k.isNotNull() & h.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
-    parsed = F.when(valid, F.try_make_timestamp_ntz(year, month, day, h, minute, second))
-    return staged.withColumn(out, parsed).drop("_dt_kind", "_dt_tok", "_dt_hour")
+    text = F.col(text) if isinstance(text, str) else text
+    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in PARSE_FORMATS])
+    return F.when(text.rlike(ACCEPTED_PATTERN), parsed).cast("timestamp_ntz")
 
 
-def observation_time(text: Column | str) -> Column:
-    """Column form of :func:`with_observation_time` for single uses."""
-    text = F.col(text) if isinstance(text, str) else text
-    bound = F.transform(F.array(text), lambda s: _parse_one(s))
-    return F.get(bound, 0)
-
-
-def _parse_one(src: Column) -> Column:
-    kind = (F.when(src.rlike(US_24H_PATTERN), F.lit(1))
-            .when(src.rlike(US_12H_PATTERN), F.lit(2))
-            .when(src.rlike(ISO_PATTERN), F.lit(3)))
-    tokens = F.transform(F.regexp_extract_all(src, F.lit(r"([0-9]+)"), 1), lambda x: x.try_cast("int"))
-    iso = kind == 3
-    y = F.when(iso, F.get(tokens, 0)).otherwise(F.get(tokens, 2))
-    mo = F.when(iso, F.get(tokens, 1)).otherwise(F.get(tokens, 0))
-    d = F.when(iso, F.get(tokens, 2)).otherwise(F.get(tokens, 1))
-    c = F.coalesce(F.get(tokens, 3), F.lit(0))
-    mi = F.coalesce(F.get(tokens, 4), F.lit(0))
-    se = F.coalesce(F.get(tokens, 5), F.lit(0))
-    pm = F.upper(F.substring(src, -2, 2)) == F.lit("PM")
-    hr = F.when(kind == 2, F.when(c.between(1, 12), F.pmod(c, F.lit(12)) + F.when(pm, 12).otherwise(0))
-                ).otherwise(c)
-    valid = kind.isNotNull() & hr.between(0, 23) & mi.between(0, 59) & se.between(0, 59)
-    return F.when(valid, F.try_make_timestamp_ntz(y, mo, d, hr, mi, se))
+def with_observation_time(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out`` = :func:`observation_time` of column ``text``."""
+    return df.withColumn(out, observation_time(text))
 
 
 def month_start(ts: Column | str) -> Column:
