@@ -106,18 +106,28 @@ def top_sources_by_region(plants: DataFrame, k: int = 3) -> DataFrame:
 def region_asset_profile(plants: DataFrame, substations: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per region: plant records, distinct sources, connections, line length.
 
-    The three inputs are reduced to one row per region before they meet, so
-    the full outer joins see only aggregated rows.
+    Each table is reduced to one row per region first; the three small
+    results are stacked and folded per region, which costs one shuffle of
+    aggregated rows instead of two sort-merge outer joins.
     """
+    none = F.lit(None).cast("bigint")
     p = (valid_plants(plants).groupBy("region")
-         .agg(F.count(F.lit(1)).alias("plant_records"), F.count_distinct("source").alias("source_count")))
-    s = substation_connections(substations)
-    ln = line_lengths(lines)
-    joined = p.join(s, "region", "full_outer").join(ln, "region", "full_outer")
-    return joined.select("region",
-                         F.coalesce("plant_records", F.lit(0)).alias("plant_records"),
-                         F.coalesce("source_count", F.lit(0)).alias("source_count"),
-                         "total_connections", "total_length")
+         .agg(F.count(F.lit(1)).alias("plant_records"), F.count_distinct("source").alias("source_count"))
+         .select("region", "plant_records", "source_count", none.alias("total_connections"),
+                 none.alias("total_length")))
+    s = substation_connections(substations).select(
+        "region", none.alias("plant_records"), none.alias("source_count"), "total_connections",
+        none.alias("total_length"))
+    ln = line_lengths(lines).select(
+        "region", none.alias("plant_records"), none.alias("source_count"), none.alias("total_connections"),
+        "total_length")
+    stacked = p.unionByName(s).unionByName(ln)
+    return stacked.groupBy("region").agg(
+        F.coalesce(F.max("plant_records"), F.lit(0)).alias("plant_records"),
+        F.coalesce(F.max("source_count"), F.lit(0)).alias("source_count"),
+        F.max("total_connections").alias("total_connections"),
+        F.max("total_length").alias("total_length"),
+    )
 
 
 def glued_key(region: Column | str, source: Column | str) -> Column:
