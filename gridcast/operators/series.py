@@ -106,7 +106,7 @@ def series_coverage(monthly: DataFrame) -> DataFrame:
     per_period = decoded.groupBy("region", "period").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.col("power_gen").isNotNull()).alias("has_value"),
-        F.first("month").alias("month"),
+        F.min("month").alias("month"),
     )
     out = per_period.groupBy("region").agg(
         F.sum("rows").alias("rows"),

@@ -167,3 +167,14 @@ def test_network_gradients_and_stopping():
     if epochs < 300:
         best = int(np.argmin(losses)) + 1
         assert best == epochs - 10
+
+
+def test_split_ignores_other_regions_and_partitioning(spark):
+    rows = [(r, f"{2015 + m // 12}-{m % 12:02d}", float(m)) for r in ("A", "B") for m in range(30)]
+    base = SR.monthly_series(spark.createDataFrame(rows, "region STRING, period STRING, power_gen DOUBLE"))
+    extra = SR.monthly_series(spark.createDataFrame(rows + [("C", "2015-00", 1.0)],
+                                                    "region STRING, period STRING, power_gen DOUBLE"))
+    a = sorted(map(tuple, SP.random_holdout(base, 5).select("region", "month_index", "split").collect()))
+    b = sorted(t for t in map(tuple, SP.random_holdout(extra.repartition(7), 5)
+                              .select("region", "month_index", "split").collect()) if t[0] != "C")
+    assert a == b
