@@ -115,3 +115,13 @@ def test_read_feed_files_numbers_lines(spark, tmp_path):
     assert [(r["file_name"], r["line_no"], r["feed"], r["text"]) for r in got] == [
         ("plants/part-1.csv", 1, "plants", "p1,AA,Wind\r"), ("plants/part-1.csv", 2, "plants", ""),
         ("plants/part-1.csv", 3, "plants", "p2,BB,Solar")]
+
+
+def test_read_records_modes(spark, tmp_path):
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "part-1.csv").write_text("l1,AA,5\nl2,BB,x\nl3,BB,+7\n")
+    dropped = FD.read_records(spark, str(folder), "lines", on_error="drop")
+    assert sorted((r["asset_id"], r["amount"]) for r in dropped.collect()) == [("l1", 5), ("l3", 7)]
+    with pytest.raises(Exception, match="line 2"):
+        FD.read_records(spark, str(folder), "lines").collect()
