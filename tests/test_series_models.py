@@ -178,3 +178,23 @@ def test_split_ignores_other_regions_and_partitioning(spark):
     b = sorted(t for t in map(tuple, SP.random_holdout(extra.repartition(7), 5)
                               .select("region", "month_index", "split").collect()) if t[0] != "C")
     assert a == b
+
+
+def test_forest_close_to_mllib(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    rng = np.random.default_rng(4)
+    t = np.arange(80) / 12
+    y = 500 + 80 * np.sin(t * 2) + 20 * t + rng.normal(0, 10, 80)
+    rows = [("R", int(i), float(ti), float(v)) for i, (ti, v) in enumerate(zip(t, y))]
+    train = spark.createDataFrame(rows, "region STRING, month_index INT, t DOUBLE, actual DOUBLE")
+    grid = np.linspace(0, 80 / 12, 50)
+    ours = np.mean([predict_forest(fit_forest(t, y, np.random.default_rng(s)), grid) for s in range(5)], axis=0)
+    assembled = VectorAssembler(inputCols=["t"], outputCol="features").transform(train)
+    model = RandomForestRegressor(labelCol="actual", numTrees=50, maxDepth=10, maxBins=128,
+                                  featureSubsetStrategy="all", seed=3).fit(assembled)
+    points = spark.createDataFrame([(float(g),) for g in grid], "t DOUBLE")
+    theirs = np.array([r["prediction"] for r in model.transform(
+        VectorAssembler(inputCols=["t"], outputCol="features").transform(points)).orderBy("t").collect()])
+    assert np.abs(ours - theirs).mean() < 0.25 * np.abs(y - y.mean()).mean()
