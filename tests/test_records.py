@@ -125,3 +125,17 @@ def test_read_records_modes(spark, tmp_path):
     assert sorted((r["asset_id"], r["amount"]) for r in dropped.collect()) == [("l1", 5), ("l3", 7)]
     with pytest.raises(Exception, match="line 2"):
         FD.read_records(spark, str(folder), "lines").collect()
+
+
+def test_command_line_job(spark, tmp_path):
+    folder = tmp_path / "in" / "substations"
+    folder.mkdir(parents=True)
+    (folder / "part-1.csv").write_text("substation_id,region,connections\ns1,AA,3\ns2,AA,4\ns3,BB,0\n")
+    out = tmp_path / "out"
+    jobs.main(["substations", str(tmp_path / "in"), str(out)])
+    lines_out = [line.rstrip("\n") for f in sorted((out / "summary").glob("part-*")) for line in open(f)]
+    assert lines_out == ["AA\t7.0", "BB\t0.0"]
+    bad = spark.read.parquet(str(out / "quarantine")).collect()
+    assert [(r["line_no"], r["reason"]) for r in bad] == [(1, "integer")]
+    with pytest.raises(FileExistsError):
+        jobs.main(["substations", str(tmp_path / "in"), str(out)])
