@@ -1,0 +1,18 @@
+"""Intermediate tables that survive the loss of an executor."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from gridcast.session import fresh_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it back.
+
+    Later steps read the files instead of repeating the work, and Spark knows
+    the table's true size when it plans joins with it.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
