@@ -158,8 +158,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
     each; other columns of both tables are ignored.
     """
     ship_package(docs.sparkSession)
-    found = docs.sparkSession.createDataFrame(
-        [], docs.select("doc_id").schema.add("item_id", "long").add("first_word", "int").add("similarity", "double"))
+    found = docs.where("false").selectExpr("doc_id", "0L as item_id", "0 as first_word", "0d as similarity")
     for index in passage_indexes(benchmark):
         leaks = docs.select("doc_id", F.explode(passages_in(F.col("text"), index, similarity)).alias("leak"))
         found = found.unionByName(leaks.select("doc_id", "leak.*"))
