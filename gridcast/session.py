@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,11 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Durable intermediate tables (checkpoints, job outputs written by the
     query wrappers, stream state) live below it, so that they survive the
-    loss of an executor.  The folder must be set by the cluster or caller.
+    loss of an executor.  A cluster must set the folder; only a local session
+    that has none gets a scratch folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="gridcast-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
