@@ -16,7 +16,7 @@ def _fingerprint(links: DataFrame) -> tuple:
 def _lowest(links: DataFrame) -> DataFrame:
     # repartition() parts this table from its aggregation, so that the join
     # after it shuffles both sides and Spark may split a node with many links
-    return links.groupBy("node").agg(F.min("root").alias("low")).repartition("low")
+    return links.groupBy("node").agg(F.min("root").alias("low")).repartition("node", "low")
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
