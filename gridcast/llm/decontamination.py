@@ -114,7 +114,7 @@ def passages_in(text: Column, index: Broadcast, similarity: float) -> Column:
         for texts in batches:
             results: list[list[dict]] = []
             for part in in_slices(texts):
-                hashes = [b"".join(map(_WORDS.__getitem__, t.split())) for t in part]
+                hashes = [b"".join(words) for words in _WORDS.look_up([t.split() for t in part])]
                 ends = np.cumsum([len(h) // 8 for h in hashes])
                 found = passages.find(np.frombuffer(b"".join(hashes), "<u8"), ends, similarity)
                 first = len(results)

@@ -230,9 +230,7 @@ def predict_language(text: Column, model: LanguageModel, spark: SparkSession) ->
         for texts in batches:
             best, scores = [], []
             for part in in_slices(texts, 8_000_000):
-                words = [t.split() for t in part]
-                known.learn(words)
-                found = [b"".join(map(known.__getitem__, w)) for w in words]
+                found = [b"".join(words) for words in known.look_up([t.split() for t in part])]
                 lengths = np.array([len(f) // width for f in found])
                 order = np.argsort(-lengths, kind="stable")
                 order = order[lengths[order] > 0]

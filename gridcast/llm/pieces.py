@@ -26,6 +26,10 @@ from gridcast.session import ship_package
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
 class CharacterMap:
     """A compiled character map: a double-array trie, then the replacements with a zero byte after each."""
 
@@ -78,7 +82,7 @@ class PieceEncoder:
                         and self.rules.add_dummy_prefix and self.rules.escape_whitespaces
                         and not self.rules.remove_extra_whitespaces and not trainer.treat_whitespace_as_suffix
                         and not any(SPACE in p.piece.lstrip(SPACE) for p in pieces))
-        self.words = WordCache(lambda words: [np.array(i, "<i4").tobytes() for i in self.model.encode(words, num_threads=1)])
+        self.words = WordCache(lambda words: [_packed(ids) for ids in self.model.encode(words, num_threads=1)])
 
     def rewrite(self, text: str) -> tuple[bytes, np.ndarray]:
         """The text as the model sees it, and where each of its bytes, and its end, stand in the source."""
@@ -130,20 +134,20 @@ class PieceEncoder:
         ends = np.cumsum(widths, dtype=np.int64)
         if len(ends) and ends[-1] != len(written):
             raise ValueError("the pieces don't make up the rewritten text")
-        return np.array(ids, "<i4").tobytes(), origin[ends] if len(ends) else ends
+        return _packed(ids), origin[ends] if len(ends) else ends
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, np.ndarray]]:
         """As :meth:`encode_whole`, for many texts."""
         # a space that stands alone opens a word; runs of spaces and literal U+2581 are left to the whole text
         split = [t.split(" ") if self.by_word and t and SPACE not in t else [""] for t in texts]
         split = [None if "" in words else words for words in split]
-        self.words.learn([words for words in split if words])
+        found = iter(self.words.look_up([words for words in split if words]))
         out = []
         for text, words in zip(texts, split, strict=True):
             if words is None:
                 out.append(self.encode_whole(text))
                 continue
-            ids = b"".join(map(self.words.__getitem__, words))
+            ids = b"".join(next(found))
             # the space put before the text has no byte in the source
             out.append((ids, np.cumsum(self.widths[np.frombuffer(ids, "<i4")], dtype=np.int64) - 1))
         return out
@@ -158,63 +162,53 @@ def _worker_encoder(path: str) -> PieceEncoder:
     return _ENCODERS[path]
 
 
-def encode_pieces(text: Column, model_path: str, end_id: bool = True) -> Column:
-    """Each text's ``ids`` and, for every id, the byte of the text at which its piece ``ends``.
+def encode_pieces(text: Column, model_path: str, decode: bool = False) -> Column:
+    """Each text's ``ids`` with the end id and, for every id, the byte of the text at which its piece ``ends``.
 
-    A piece begins where the one before it ends.  The end id, if asked for,
-    covers no bytes.  A null counts as an empty text.
+    A piece begins where the one before it ends; the end id covers no bytes.
+    A null counts as an empty text.  With ``decode``, the field ``decoded``
+    holds what the library reads back from the ids.
     """
 
-    @F.arrow_udf("struct<ids:array<int>, ends:array<int>>")
+    @F.arrow_udf("struct<ids:array<int>, ends:array<int>, decoded:string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _worker_encoder(model_path)
-        last = np.array([encoder.model.eos_id()] if end_id else [], "<i4").tobytes()
+        last = _packed([encoder.model.eos_id()])
         for texts in batches:
-            ids, ends, sizes = [], [], [0]
+            ids, ends, decoded, sizes = [], [], [], [0]
             for part in in_slices(texts):
-                for text, (found, stops) in zip(part, encoder.encode(part), strict=True):
-                    ids.append(found + last)
-                    ends.append(stops.astype(np.int32))
-                    if end_id:
-                        ends.append(np.array([len(text.encode())], np.int32))
-                    sizes.append(len(ids[-1]) // 4)
+                found = encoder.encode(part)
+                ids.append(b"".join(own + last for own, _ in found))
+                ends.append(np.concatenate([stop for text, (_, stops) in zip(part, found, strict=True)
+                                            for stop in (stops, [len(text.encode())])]).astype(np.int32))
+                sizes += [len(own) // 4 + 1 for own, _ in found]
+                decoded += [encoder.model.decode(np.frombuffer(own + last, "<i4").tolist()) if decode else None
+                            for own, _ in found]
             offsets = pa.array(np.cumsum(sizes).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4"))),
-                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.array([], np.int32), *ends])))]
-            yield pa.StructArray.from_arrays(lists, names=["ids", "ends"])
+            ends = np.concatenate(ends) if ends else np.zeros(0, np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(values))
+                     for values in (np.frombuffer(b"".join(ids), "<i4"), ends)]
+            yield pa.StructArray.from_arrays([*lists, pa.array(decoded, pa.string())], names=["ids", "ends", "decoded"])
 
     return encode.asNondeterministic()(text)
 
 
-def decode_pieces(ids: Column, model_path: str) -> Column:
-    """The text that the library decodes from each list of ids; a null list gives an empty text."""
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = _worker_encoder(model_path).model
-        for lists in batches:
-            yield pa.array([model.decode(i.values.to_pylist()) if i.is_valid and len(i.values) else "" for i in lists],
-                           pa.string())
-
-    return decode.asNondeterministic()(ids)
-
-
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id, ids, ends`` of every row, each with the model's end id.
+def encode_documents(docs: DataFrame, model_path: str, decode: bool = False) -> DataFrame:
+    """``doc_id, ids, ends`` of every row, and ``decoded`` if asked for, as :func:`encode_pieces` gives them.
 
     Null and empty texts have the end id alone.  Repeated rows are encoded
     each, and other columns are ignored.  The model file must have the same
     path on every machine.
     """
     ship_package(docs.sparkSession)
-    return (docs.select("doc_id", encode_pieces(F.col("text"), model_path).alias("pieces"))
-            .select("doc_id", "pieces.ids", "pieces.ends"))
+    columns = ["pieces.ids", "pieces.ends", *(["pieces.decoded"] if decode else [])]
+    return docs.select("doc_id", encode_pieces(F.col("text"), model_path, decode).alias("pieces")).select("doc_id", *columns)
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of the piece ids of ``documents`` and of the texts decoded from them."""
     model_path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), model_path)
+    encoded = encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), model_path, decode=True)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                          F.sha2(decode_pieces(F.col("ids"), model_path), 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

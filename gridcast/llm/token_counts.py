@@ -140,8 +140,8 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
             found: list[int] = []
             for part in in_slices(texts):
                 split = [merges.split(t) for t in part]
-                known.learn([words for words, _ in split])
-                found += [sum(map(known.__getitem__, words)) + added for words, added in split]
+                counts = known.look_up([words for words, _ in split])
+                found += [sum(own) + added for own, (_, added) in zip(counts, split, strict=True)]
             yield pa.array(found, pa.int64())
 
     return counts.asNondeterministic()(text)

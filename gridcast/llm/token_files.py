@@ -9,6 +9,7 @@ for.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -27,6 +28,10 @@ ROWS_PER_INDEX_ENTRY = 1000
 _CACHES: dict[str, WordCache] = {}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _worker_cache(path: str) -> WordCache:
     """Ids of words as little-endian 32-bit integers.
 
@@ -40,7 +45,7 @@ def _worker_cache(path: str) -> WordCache:
         tokenizer.no_padding()
 
         def encode(words: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes()
+            return [_packed(e.ids)
                     for e in tokenizer.encode_batch_fast([word_of(w) for w in words], add_special_tokens=False)]
 
         _CACHES[path] = WordCache(encode)
@@ -62,16 +67,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     every machine.
     """
     ship_package(docs.sparkSession)
-    end = np.array([end_id], "<u4").tobytes()
+    end = _packed([end_id])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, start = _worker_cache(tokenizer_path), 0
         for batch in batches:
             first = 0
             for part in in_slices(batch.column("text")):
-                split = [cut_words(t) for t in part]
-                known.learn(split)
-                ids = [b"".join(map(known.__getitem__, words)) + end for words in split]
+                ids = [b"".join(words) + end for words in known.look_up([cut_words(t) for t in part])]
                 sizes = np.array([len(i) // 4 for i in ids], np.int64)
                 starts = start + np.cumsum(sizes) - sizes
                 start += int(sizes.sum())

@@ -33,7 +33,7 @@ def word_of(key: str) -> str:
     return key[1:] if key[:1] == " " else " " + key
 
 
-class WordCache(dict):
+class WordCache:
     """What a Python worker has worked out for the words it has met.
 
     Running text repeats its words, so the costly step runs once per distinct
@@ -42,35 +42,28 @@ class WordCache(dict):
     is full.  Memory stays bounded and results never change.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 350_000):
-        super().__init__()
-        self.compute, self.limit, self.older = compute, limit, {}
-
-    def __missing__(self, word: str):
-        value = self.older.get(word)
-        if value is None:
-            [value] = self.compute([word])
-        if len(self) >= self.limit:
-            self.older = dict(self)
-            self.clear()
-        self[word] = value
-        return value
-
-    def learn(self, lists_of_words: list[list]) -> None:
-        """Work out all words that are still missing at once, where single calls would cost more."""
-        words = set().union(*lists_of_words)
-        missing = words.difference(self)
-        if len(self) + len(missing) > self.limit:
-            self.older = dict(self)
-            self.clear()
-            missing = words
-        if self.older:
-            back = missing.intersection(self.older)
-            self.update((word, self.older[word]) for word in back)
-            missing = missing.difference(back)
-        if missing:
-            ordered = list(missing)
-            self.update(zip(ordered, self.compute(ordered), strict=True))
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 500_000):
+        self.compute, self.limit = compute, limit
+        self.known: dict = {}
+        self.older: dict = {}
+
+    def look_up(self, texts: list[list[str]]) -> list[list]:
+        """The value of every word of every text; missing ones are worked out together."""
+        found = [list(map(self.known.get, words)) for words in texts]
+        gaps = [(words, values, [i for i, v in enumerate(values) if v is None])
+                for words, values in zip(texts, found, strict=True) if None in values]
+        missing = {words[i] for words, _, places in gaps for i in places}
+        new = {word: self.older[word] for word in missing if word in self.older}
+        unknown = [word for word in missing if word not in new]
+        if unknown:
+            new.update(zip(unknown, self.compute(unknown), strict=True))
+        for words, values, places in gaps:
+            for i in places:
+                values[i] = new[words[i]]
+        if len(self.known) + len(new) > self.limit:
+            self.older, self.known = self.known, {}
+        self.known.update(new)
+        return found
 
 
 def in_slices(texts: pa.Array, max_characters: int = 4_000_000) -> Iterator[list[str]]:

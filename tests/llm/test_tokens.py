@@ -13,7 +13,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
-from gridcast.llm.pieces import PieceEncoder, decode_pieces, encode_documents
+from gridcast.llm.pieces import PieceEncoder, encode_documents
 from gridcast.llm.token_counts import ByteMerges, token_counts
 from gridcast.llm.token_files import read_token_files, token_file_index, write_token_files
 from gridcast.session import fresh_dir
@@ -107,8 +107,7 @@ def test_documents_round_trip(docs, folder):
     path = f"{folder}/piece_bpe_32k.model"
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
-    found = encode_documents(docs, path)
-    for row in found.withColumn("decoded", decode_pieces(found["ids"], path)).collect():
+    for row in encode_documents(docs, path, decode=True).collect():
         text = texts[row["doc_id"]]
         ids = library.encode(text, add_eos=True)
         assert row["ids"] == ids and row["ends"][-1] == len(text.encode())
