@@ -43,7 +43,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
     groups = near_duplicates(docs, shingle_words=3, max_distance=3)
-    surplus = groups.where("doc_id > component_id").select("doc_id")
+    # the surplus grows with the corpus, so it is never broadcast, however small it is
+    surplus = groups.where("doc_id > component_id").select("doc_id").hint("merge")
     return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -64,7 +64,9 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_words: int = 5
     own = F.filter(all_lines, lambda line: ~F.array_contains("_lines", _line_key(line)))
     text = F.array_join(own, "\n")
     cut = F.col("_lines").isNotNull() & (F.length(text) >= (1 - max_share) * F.length("text"))
-    return (docs.withColumn("_key", text_key).join(marked.withColumnRenamed("text_key", "_key"), "_key", "left")
+    # the marked texts grow with the corpus, so they are never broadcast, however few they are
+    return (docs.withColumn("_key", text_key)
+            .join(marked.withColumnRenamed("text_key", "_key").hint("merge"), "_key", "left")
             .withColumn("removed_lines", F.when(cut, F.size(all_lines) - F.size(own)).otherwise(0))
             .withColumn("text", F.when(cut, text).otherwise(F.col("text")))
             .select(*columns, "removed_lines"))
