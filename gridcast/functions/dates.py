@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 #   M/d/yyyy h:mm:ss AM/PM                       (12-hour clock, marker in any case)
 #   yyyy-MM-ddTHH:mm:ss                          (ISO local date-time)
 # Month, day and hour written with one pattern letter take one or two digits.
-# One pattern covering every accepted layout; the per-layout parse below then
-# validates the calendar and clock strictly (2/30 and 24:00 give null).
-ACCEPTED_PATTERN = (r"^(?:[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?: [AaPp][Mm])?)?)?"
-                    r"|[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})\z")
-PARSE_FORMATS = ("M/d/yyyy", "M/d/yyyy H:mm", "M/d/yyyy H:mm:ss", "M/d/yyyy h:mm:ss a",
-                 "yyyy-MM-dd'T'HH:mm:ss")
+ACCEPTED_PATTERN = (r"^(?:([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+                    r"(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?: ([AaPp])[Mm])?)?)?"
+                    r"|([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2}))\z")
+# year, month, day, hour, minute, second and the letter of AM or PM, from the groups of either layout
+DATE_PARTS = "$3$8,$1$9,$2$10,$4$11,$5$12,$6$13,$7"
 
 
 def observation_time(text: Column | str) -> Column:
@@ -29,15 +28,21 @@ def observation_time(text: Column | str) -> Column:
 
     Accepts the layouts above; anything else, impossible calendar dates
     (2/30, 4/31) and out-of-range clock fields give null, never a date rolled
-    into the next month.  One regular expression screens the text and Spark's
-    strict datetime parser tries each layout; the expression stays compact
-    so the optimizer can copy it freely.  Parsing happens in the session
-    time zone and is converted back to wall-clock time, so sessions should
-    run in UTC (as :func:`gridcast.session.build_session` sets).
+    into the next month.  The parts are put together without a time zone, so
+    the session's zone makes no difference.
     """
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in PARSE_FORMATS])
-    return F.when(text.rlike(ACCEPTED_PATTERN), parsed).cast("timestamp_ntz")
+
+    def build(parts: Column) -> Column:
+        number = lambda i: F.coalesce(F.get(parts, i).try_cast("int"), F.lit(0))
+        half, hour = F.lower(F.get(parts, 6)), number(3)
+        hour_of_day = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + F.when(half == "p", 12).otherwise(0))
+        return F.when(number(5) < 60, F.try_make_timestamp_ntz(number(0), number(1), number(2), hour_of_day, number(4),
+                                                               number(5).cast("decimal(16,6)")))
+
+    # bound by a one-element array, so that the text is taken apart once
+    parts = F.array(F.split(F.regexp_replace(text, ACCEPTED_PATTERN, DATE_PARTS), ","))
+    return F.when(text.rlike(ACCEPTED_PATTERN), F.transform(parts, build)[0])
 
 
 def with_observation_time(df: DataFrame, text: str, out: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import summaries as S
+from gridcast.session import fresh_dir
 from gridcast.sources.sinks import key_value_lines as render_key_values
+from gridcast.sources.sinks import write_lines
 from gridcast.sources.tables import read_table
 
 
@@ -74,8 +76,10 @@ SELECT glued_key, region, source, pairs_sharing, plant_count FROM s WHERE pairs_
 
 
 def key_value_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plant-count summary rendered as the original sorted text output."""
-    return render_key_values(S.plant_counts(_plants(spark, data_dir)), ["region", "source"], "plant_count")
+    """The plant-count summary as sorted text lines, which are also written to one new file."""
+    lines = render_key_values(S.plant_counts(_plants(spark, data_dir)), ["region", "source"], "plant_count")
+    write_lines(spark, lines, ["position"], fresh_dir(spark, "plant-count-lines"))
+    return lines
 
 
 def region_asset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +155,7 @@ SELECT folded, source, variants, plant_count FROM v WHERE variants >= 2
 
 
 def approx_distinct_plants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct plants per region and source (HyperLogLog++, 1% target error)."""
+    """Estimated distinct plants per region and source; a sketch is exact for small groups."""
     return (S.valid_plants(_plants(spark, data_dir)).groupBy("region", "source")
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.approx_count_distinct("plant_id", 0.01).alias("plants_estimate")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("plant_id", 14)).alias("plants_estimate")))

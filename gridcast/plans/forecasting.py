@@ -28,7 +28,7 @@ from gridcast.operators.models.points import (HORIZONS, curve_points, horizon_po
                                               training_rows)
 from gridcast.operators.models.recurrent import NetworkConfig
 from gridcast.operators.models.sequence import sequence_forecast as train_sequences
-from gridcast.session import build_session, checkpoint_root, fresh_dir
+from gridcast.session import build_session, checkpoint_root, fresh_dir, stored
 from gridcast.sources.tables import read_monthly_series, read_table
 
 SEED = 42
@@ -175,7 +175,7 @@ def model_scores(series: DataFrame, seed: int = SEED, config: NetworkConfig | No
     """Scores and first forecasts of all four models, plus the long prediction table."""
     split = split_series(series, seed)
     points = test_points(split).unionByName(horizon_points(split))
-    predictions = fit_and_predict(split, points, POINT_MODELS, seed)
+    predictions = stored(fit_and_predict(split, points, POINT_MODELS, seed), "predictions")
     point_scores = M.scores(predictions.where(F.col("role") == "test"))
     first_forecast = (predictions.where((F.col("role") == "horizon") & (F.col("t") == F.lit(HORIZONS[0])))
                       .select("region", "model", F.col("prediction").alias("pred")))

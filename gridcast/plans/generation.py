@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.dates import month_label, month_start
@@ -10,9 +12,14 @@ from gridcast.operators import audits as A
 from gridcast.operators import summaries as S
 from gridcast.operators.ordering import with_positions
 from gridcast.operators.series import monthly_series
+from gridcast.session import fresh_dir, stored
 from gridcast.sources.sinks import summary_csv_lines as render_csv
-from gridcast.sources.tables import read_table
+from gridcast.sources.sinks import write_lines, write_summary_csv
+from gridcast.sources.tables import read_monthly_series, read_table
+from gridcast.streaming.revisions import ReportStore
 
+# reports of this last span come as corrections to those loaded before
+CORRECTION_SPAN = timedelta(days=90)
 BALANCE_VALID = "net_generation IS NOT NULL AND total_interchange IS NOT NULL AND region IS NOT NULL"
 MONTH_SQL = "CAST(date_trunc('month', observed_at) AS DATE)"
 PERIOD_SQL = ("strftime(observed_at, '%Y') || '-' || "
@@ -62,8 +69,59 @@ FROM m
 
 
 def summary_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly summary rendered as the headerless CSV the forecast job reads."""
-    return render_csv(S.monthly_generation(_balance(spark, data_dir)), ["region", "period"], "power_gen")
+    """The monthly summary as lines of the headerless CSV that the forecast job reads, written to a new file."""
+    lines = stored(render_csv(S.monthly_generation(_balance(spark, data_dir)), ["region", "period"], "power_gen"),
+                   "summary-lines")
+    write_lines(spark, lines, ["region", "period"], fresh_dir(spark, "summary-csv"))
+    return lines
+
+
+def read_published_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly summary written as the published CSV and read back as the forecast job does."""
+    path = fresh_dir(spark, "published-csv")
+    write_summary_csv(spark, S.monthly_generation(_balance(spark, data_dir)), ["region", "period"], "power_gen", path)
+    return read_monthly_series(spark, path).select("region", "month", "period", "power_gen")
+
+
+def reporter_share_of_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reporter's share of a region's reports of a month, to show who dominates the mean."""
+    month = month_start("observed_at").alias("month")
+    reports = (S.valid_balance(_balance(spark, data_dir)).groupBy("region", month, "reporter_id")
+               .agg(F.count(F.lit(1)).alias("reports")))
+    total = F.sum("reports").over(Window.partitionBy("region", "month"))
+    return (reports.withColumn("region_reports", total)
+            .select("region", "month", month_label("month").alias("period"), "reporter_id", "reports", "region_reports",
+                    (F.col("reports") / F.col("region_reports")).alias("share")))
+
+
+REPORTER_SHARE_OF_REGION_SQL = f"""
+WITH r AS (SELECT region, {MONTH_SQL} AS month, {PERIOD_SQL} AS period, reporter_id, COUNT(*) AS reports
+           FROM balance_reports WHERE {BALANCE_VALID} GROUP BY ALL),
+s AS (SELECT *, CAST(SUM(reports) OVER (PARTITION BY region, month) AS BIGINT) AS region_reports FROM r)
+SELECT region, month, period, reporter_id, reports, region_reports, reports / region_reports AS share FROM s
+"""
+
+
+def monthly_generation_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly mean as it stood after every later month that brought reports for it."""
+    arrived = (S.valid_balance(_balance(spark, data_dir))
+               .groupBy("region", month_start("observed_at").alias("month"),
+                        F.add_months(month_start("received_at"), 1).alias("as_of"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("net_generation").cast("bigint")).alias("total")))
+    so_far = Window.partitionBy("region", "month").orderBy("as_of")
+    reports = F.sum("n").over(so_far)
+    return arrived.select("region", "month", month_label("month").alias("period"), "as_of", reports.alias("reports"),
+                          (F.sum("total").over(so_far) / reports).alias("power_gen"))
+
+
+MONTHLY_GENERATION_VINTAGES_SQL = f"""
+WITH a AS (SELECT region, {MONTH_SQL} AS month, {PERIOD_SQL} AS period,
+                  CAST(date_trunc('month', received_at) + INTERVAL 1 MONTH AS DATE) AS as_of,
+                  COUNT(*) AS n, SUM(net_generation) AS total
+           FROM balance_reports WHERE {BALANCE_VALID} GROUP BY ALL)
+SELECT region, month, period, as_of, CAST(SUM(n) OVER w AS BIGINT) AS reports, SUM(total) OVER w / SUM(n) OVER w AS power_gen
+FROM a WINDOW w AS (PARTITION BY region, month ORDER BY as_of)
+"""
 
 
 def monthly_interchange(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +198,15 @@ FROM balance_reports GROUP BY region, {MONTH_SQL}
 
 
 def latest_report_revision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One report per reporter and observation time: the latest received revision."""
-    return A.latest_report_revision(_balance(spark, data_dir))
+    """The latest revision of every report, from a stored table that later corrections are merged into."""
+    reports = _balance(spark, data_dir)
+    store = ReportStore(spark, fresh_dir(spark, "report-store"))
+    last = reports.agg(F.max("received_at")).first()[0]
+    if last is not None:
+        first_load = F.col("received_at") < F.lit(last - CORRECTION_SPAN)
+        store.merge(reports.where(first_load))
+        store.merge(reports.where(~first_load))
+    return store.read()
 
 
 LATEST_REPORT_REVISION_SQL = """
@@ -173,11 +238,11 @@ GROUP BY region, {MONTH_SQL}, {PERIOD_SQL}
 
 
 def approx_reporters_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct reporters per region and month (HyperLogLog++, 1% target error)."""
+    """Estimated distinct reporters per region and month; a sketch is exact for small groups."""
     valid = S.valid_balance(_balance(spark, data_dir))
     return (valid.groupBy("region", month_start("observed_at").alias("month"))
             .agg(F.count(F.lit(1)).alias("reports"),
-                 F.approx_count_distinct("reporter_id", 0.01).alias("reporters_estimate")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("reporter_id", 14)).alias("reporters_estimate")))
 
 
 def approx_generation_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -198,34 +263,19 @@ def sampled_monthly_generation(spark: SparkSession, data_dir: str, fraction: flo
                                seed: int = 42) -> DataFrame:
     """Monthly means estimated from a seeded Bernoulli sample, with standard errors.
 
-    Each row's draw is a hash of the seed, the row's values and its ordinal
-    among identical rows, so the sample is reproducible and independent of
-    partitioning, and exact copies are drawn independently.  Identical rows
-    are first counted together (a partial aggregate), and each copy's draw
-    is evaluated inside that count, so no row is materialised twice.
+    A row is drawn by a hash of the seed and of its place, the file and the
+    row number in it.  That happens beside the scan, draws exact copies
+    independently and doesn't depend on how Spark splits the files; writing
+    the table anew changes the sample.
     """
-    valid = S.valid_balance(_balance(spark, data_dir))
-    cols = A.BALANCE_COLUMNS
-    copies = valid.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    threshold = int(fraction * 2 ** 63)
-
-    def drawn(i):
-        h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], i)
-        return F.when(F.abs(h % F.lit(2 ** 62)) * F.lit(2) < F.lit(threshold), F.lit(1)).otherwise(F.lit(0))
-
-    picked = F.aggregate(F.sequence(F.lit(1), F.col("copies").cast("int")), F.lit(0),
-                         lambda acc, i: acc + drawn(i))
-    sampled = copies.withColumn("k", picked).where(F.col("k") > 0)
-    x = F.col("net_generation").cast("double")
-    out = (sampled.groupBy("region", month_start("observed_at").alias("month"))
-           .agg(F.sum("k").alias("sampled"), F.sum(x * F.col("k")).alias("sx"),
-                F.sum(x * x * F.col("k")).alias("sxx"), F.min(x).alias("lo"), F.max(x).alias("hi")))
-    n = F.col("sampled").cast("double")
-    mean = F.col("sx") / n
-    var = F.greatest(F.lit(0.0), (F.col("sxx") - n * mean * mean) / (n - F.lit(1.0)))
-    return (out.where(F.col("sampled") >= 2)
-            .select("region", "month", F.col("sampled").cast("bigint").alias("sampled"),
-                    mean.alias("power_gen_estimate"), (F.sqrt(var) / F.sqrt(n)).alias("std_error")))
+    reports = _balance(spark, data_dir)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    sample = S.valid_balance(reports.where(F.pmod(draw, F.lit(2 ** 40)) < int(fraction * 2 ** 40)))
+    n = F.count(F.lit(1))
+    return (sample.groupBy("region", month_start("observed_at").alias("month"))
+            .agg(n.alias("sampled"), F.avg("net_generation").alias("power_gen_estimate"),
+                 (F.stddev_samp("net_generation") / F.sqrt(n)).alias("std_error"))
+            .where("sampled >= 2"))
 
 
 def published_vs_computed_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,48 +33,44 @@ def _prepare(spark: SparkSession, lines: DataFrame, layout: str, out: str) -> Da
     checkpoint_root(spark)
     if path_exists(spark, out):
         raise FileExistsError(f"output {out} already exists")
-    judged = FD.judge_lines(FD.distinct_lines(lines.where(F.col("feed") == layout)), layout)
-    judged = judged.persist()
-    FD.quarantine(judged).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    # lines are judged beside the scan; copies go once only keys and typed fields are left
+    judged = FD.judge_lines(lines.where(F.col("feed") == layout), layout)
+    FD.quarantine(judged).distinct().write.mode("errorifexists").parquet(f"{out}/quarantine")
     return judged
 
 
 def plant_counts_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Count plant records per region and source from delivered plant lines."""
     judged = _prepare(spark, lines, "plants", out)
-    records = FD.asset_records(judged).select("region", "source")
+    records = FD.asset_records(judged).distinct().select("region", "source")
     summary = S.plant_counts(records).checkpoint()
     write_key_values(spark, summary, ["region", "source"], "plant_count", f"{out}/summary")
-    judged.unpersist()
     return summary
 
 
 def substation_connections_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Total connections per region from delivered substation lines."""
     judged = _prepare(spark, lines, "substations", out)
-    records = FD.asset_records(judged).select("region", F.col("amount").alias("connections"))
+    records = FD.asset_records(judged).distinct().select("region", F.col("amount").alias("connections"))
     summary = S.substation_connections(records).checkpoint()
     write_key_values(spark, summary, ["region"], "total_connections", f"{out}/summary")
-    judged.unpersist()
     return summary
 
 
 def line_lengths_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Total line length per region from delivered transmission-line lines."""
     judged = _prepare(spark, lines, "lines", out)
-    records = FD.asset_records(judged).select("region", F.col("amount").alias("length"))
+    records = FD.asset_records(judged).distinct().select("region", F.col("amount").alias("length"))
     summary = S.line_lengths(records).checkpoint()
     write_key_values(spark, summary, ["region"], "total_length", f"{out}/summary")
-    judged.unpersist()
     return summary
 
 
 def monthly_generation_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Mean net generation per region and month from delivered balance lines."""
     judged = _prepare(spark, lines, "balance", out)
-    summary = S.monthly_generation(FD.balance_records(judged)).checkpoint()
+    summary = S.monthly_generation(FD.balance_records(judged).distinct()).checkpoint()
     write_summary_csv(spark, summary, ["region", "period"], "power_gen", f"{out}/summary")
-    judged.unpersist()
     return summary
 
 
@@ -85,6 +81,17 @@ TYPED_SCHEMAS = {
 }
 
 
+def ingest_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    """The typed table of each layout, the quarantine and the validity of every line, without copies."""
+    judged = FD.judge_lines(lines)
+    tables = {layout: FD.asset_records(judged.where(F.col("feed") == layout)).selectExpr(*cols)
+              for layout, cols in TYPED_SCHEMAS.items()}
+    tables["balance"] = FD.balance_records(judged.where(F.col("feed") == "balance"))
+    tables["quarantine"] = FD.quarantine(judged)
+    tables["validity"] = judged.select("file_name", "line_no", "feed", F.col("reason").isNull().alias("valid"))
+    return {name: table.distinct() for name, table in tables.items()}
+
+
 def feed_ingest_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Sort every distinct line into a typed table per layout or the quarantine.
 
@@ -95,15 +102,8 @@ def feed_ingest_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFram
     checkpoint_root(spark)
     if path_exists(spark, out):
         raise FileExistsError(f"output {out} already exists")
-    judged = FD.judge_lines(FD.distinct_lines(lines)).persist()
-    FD.quarantine(judged).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    assets = FD.asset_records(judged.where(F.col("feed") != "balance"))
-    for layout, cols in TYPED_SCHEMAS.items():
-        assets.where(F.col("feed") == layout).selectExpr(*cols).write.mode("errorifexists").parquet(f"{out}/{layout}")
-    FD.balance_records(judged.where(F.col("feed") == "balance")).write.mode("errorifexists").parquet(f"{out}/balance")
-    validity = judged.select("file_name", "line_no", "feed", F.col("reason").isNull().alias("valid"))
-    validity.write.mode("errorifexists").parquet(f"{out}/validity")
-    judged.unpersist()
+    for name, table in ingest_tables(lines).items():
+        table.write.mode("errorifexists").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/validity")
 
 

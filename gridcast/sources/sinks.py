@@ -35,7 +35,8 @@ def summary_csv_lines(summary: DataFrame, keys: list[str], value: str) -> DataFr
     return summary.select(*keys, F.concat_ws(",", *parts).alias("line"))
 
 
-def _write_single_text(spark: SparkSession, lines: DataFrame, order: list, path: str) -> None:
+def write_lines(spark: SparkSession, lines: DataFrame, order: list, path: str) -> None:
+    """Write the ``line`` column as one text file in ``order``; refuse an existing path."""
     if path_exists(spark, path):
         raise FileExistsError(f"output {path} already exists")
     staging = path.rstrip("/") + ".staging"
@@ -50,10 +51,10 @@ def _write_single_text(spark: SparkSession, lines: DataFrame, order: list, path:
 def write_key_values(spark: SparkSession, summary: DataFrame, keys: list[str], value: str, path: str) -> None:
     """Write one sorted ``key<TAB>double`` text file; refuse an existing path."""
     lines = key_value_lines(summary, keys, value)
-    _write_single_text(spark, lines, ["position"], path)
+    write_lines(spark, lines, ["position"], path)
 
 
 def write_summary_csv(spark: SparkSession, summary: DataFrame, keys: list[str], value: str, path: str) -> None:
     """Write the headerless CSV the forecast job reads, ordered by key bytes."""
     lines = summary_csv_lines(summary, keys, value)
-    _write_single_text(spark, lines, keys, path)
+    write_lines(spark, lines, keys, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.functions.dates import period_month
 
@@ -21,9 +22,15 @@ def with_month(monthly: DataFrame) -> DataFrame:
 
 def read_monthly_series(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Load a published monthly table (headerless ``region,period,power_gen`` CSV
-    or Parquet), keeping every row and adding the true calendar month."""
+    or Parquet), keeping every row and adding the true calendar month.
+
+    Region texts come back from CSV as they were written: an empty one stays
+    empty, and quotes, commas, line breaks, outer spaces and ``NA`` survive.
+    """
     if fmt == "csv":
-        raw = spark.read.schema(MONTHLY_SCHEMA).option("header", "false").option("mode", "PERMISSIVE").csv(path)
+        raw = (spark.read.schema(MONTHLY_SCHEMA).option("header", "false").option("escape", '"')
+               .option("multiLine", "true").csv(path)
+               .withColumn("region", F.coalesce("region", F.lit(""))))
     else:
         raw = spark.read.parquet(path).select("region", "period", "power_gen")
     return with_month(raw)

@@ -14,29 +14,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.plans.jobs import TYPED_SCHEMAS
-from gridcast.sources import feeds as FD
+from gridcast.plans.jobs import ingest_tables
+from gridcast.session import path_exists
 
 LINES_SCHEMA = "file_name STRING, line_no INT, feed STRING, text STRING"
 
 
 def write_ingested(batch: DataFrame, out: str, batch_id: int) -> None:
-    judged = FD.judge_lines(FD.distinct_lines(batch)).persist()
-    part = f"batch={batch_id}"
-    assets = FD.asset_records(judged.where(F.col("feed") != "balance"))
-    for layout, cols in TYPED_SCHEMAS.items():
-        assets.where(F.col("feed") == layout).selectExpr(*cols).write.mode("overwrite").parquet(
-            f"{out}/{layout}/{part}")
-    FD.balance_records(judged.where(F.col("feed") == "balance")).write.mode("overwrite").parquet(
-        f"{out}/balance/{part}")
-    FD.quarantine(judged).write.mode("overwrite").parquet(f"{out}/quarantine/{part}")
-    judged.select("file_name", "line_no", "feed", F.col("reason").isNull().alias("valid")).write.mode(
-        "overwrite").parquet(f"{out}/validity/{part}")
-    judged.unpersist()
+    """Write a micro-batch's tables; a line that an earlier batch brought is left out."""
+    spark = batch.sparkSession
+    if path_exists(spark, f"{out}/validity"):
+        earlier = (spark.read.schema("file_name STRING, line_no INT, batch LONG").parquet(f"{out}/validity")
+                   .where(F.col("batch") < batch_id))
+        batch = batch.join(earlier, ["file_name", "line_no"], "left_anti")
+    # validity comes last: a batch that stopped half-way is written anew as a whole
+    for name, table in ingest_tables(batch).items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
 
 
 def run_feed_ingest_stream(spark: SparkSession, source: str, checkpoint: str, out: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int = 1000) -> DataFrame:
     """Ingest every file now in ``source``; returns the validity of all ingested lines."""
     stream = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     query = (stream.writeStream.option("checkpointLocation", checkpoint)

@@ -11,10 +11,8 @@ results table skips batches it has already committed.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gridcast.functions.dates import month_label, month_start
 from gridcast.operators.summaries import valid_balance
@@ -24,9 +22,10 @@ BALANCE_SCHEMA = ("reporter_id STRING, observed_at TIMESTAMP_NTZ, net_generation
                   "total_interchange INT, region STRING, received_at TIMESTAMP_NTZ")
 RESULT_SCHEMA = "region STRING, month DATE, period STRING, reports BIGINT, power_gen DOUBLE"
 RESULT_KEY = ["region", "month"]
+FILES_PER_BATCH = 1000
 
 
-def balance_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def balance_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Balance reports from a folder of Parquet files, oldest files first."""
     return (spark.readStream.schema(BALANCE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source))
@@ -40,83 +39,67 @@ def running_monthly(reports: DataFrame) -> DataFrame:
                       (F.col("total") / F.col("reports")).alias("power_gen"))
 
 
-def run_monthly_stream(spark: SparkSession, source: str, checkpoint: str, results: str,
-                       files_per_batch: int = 1) -> DataFrame:
-    """Process every file now in ``source`` and return the results table.
-
-    Runs with an available-now trigger: it processes what has arrived, in
-    order, and stops.  Calling it again after more files arrive resumes from
-    ``checkpoint``.
-    """
-    table = VersionedTable(spark, results, RESULT_SCHEMA)
+def _maintain(spark: SparkSession, stream: DataFrame, checkpoint: str, results: str, schema: str) -> DataFrame:
+    """Keep the results table in step with a streaming aggregate until all that has arrived is processed."""
+    table = VersionedTable(spark, results, schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        # a few rows per region, which the merge reads twice
+        batch = batch.persist()
         table.upsert(batch_id, batch, RESULT_KEY)
+        batch.unpersist()
 
-    query = (running_monthly(balance_stream(spark, source, files_per_batch)).writeStream
-             .outputMode("update").option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(upsert).trigger(availableNow=True).start())
     query.awaitTermination()
     return table.read()
 
 
-CLOSED_SCHEMA = "region STRING, month DATE, period STRING, reports BIGINT, power_gen DOUBLE"
-_STATE_SCHEMA = "reports LONG, total LONG, close_ms LONG"
+def run_monthly_stream(spark: SparkSession, source: str, checkpoint: str, results: str,
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Process every file now in ``source`` and return the results table.
+
+    Runs with an available-now trigger: it processes what has arrived, in
+    order, and stops.  Calling it again after more files arrive resumes from
+    ``checkpoint``.
+    """
+    stream = running_monthly(balance_stream(spark, source, files_per_batch))
+    return _maintain(spark, stream, checkpoint, results, RESULT_SCHEMA)
+
+
+PROGRESS_SCHEMA = "region STRING, month DATE, reports BIGINT, total BIGINT, last_received TIMESTAMP_NTZ"
 
 
-def closed_months(reports: DataFrame, lateness_days: int = 7, watermark_delay: str = "1 hour") -> DataFrame:
-    """Monthly means emitted once per (region, month) when the month closes.
+def timely_monthly(reports: DataFrame, lateness_days: int = 7) -> DataFrame:
+    """Streaming (region, month) sums of the reports received before their month closed.
 
-    Event time is ``received_at`` (reports arrive in that order).  A month
-    closes ``lateness_days`` after its end: its state times out when the
-    watermark passes that instant, the final row is emitted and the state is
-    dropped.  Reports that arrive after their month closed are discarded.
-    This is a custom stateful operator (``applyInPandasWithState``) because
-    the month is not a fixed-length event-time window.
+    A month closes ``lateness_days`` after its end.  Each report is judged by
+    its own ``received_at``, so the result doesn't depend on how reports are
+    dealt into micro-batches.  ``last_received`` covers late reports too.
     """
     month = month_start("observed_at")
-    close_at = F.date_add(F.add_months(month, 1), lateness_days).cast("timestamp")
-    valid = (valid_balance(reports)
-             .withColumn("event_time", F.col("received_at").cast("timestamp"))
-             .withWatermark("event_time", watermark_delay)
-             .withColumn("month", month)
-             .withColumn("close_ms", F.unix_millis(close_at)))
-
-    def step(key, batches, state):
-        region, month = key
-        if state.hasTimedOut:
-            reports_n, total, _ = state.get
-            state.remove()
-            yield pd.DataFrame({"region": [region], "month": [month], "reports": [reports_n],
-                                "power_gen": [total / reports_n]})
-            return
-        close_ms = None
-        watermark = state.getCurrentWatermarkMs()
-        reports_n, total = (state.get[0], state.get[1]) if state.exists else (0, 0)
-        for pdf in batches:
-            close_ms = int(pdf["close_ms"].iloc[0])
-            if watermark > close_ms:
-                continue
-            reports_n += len(pdf)
-            total += int(pdf["net_generation"].astype("int64").sum())
-        if reports_n and close_ms is not None:
-            state.update((reports_n, total, close_ms))
-            state.setTimeoutTimestamp(close_ms)
-        yield pd.DataFrame({"region": [], "month": [], "reports": [], "power_gen": []})
-
-    out = valid.groupBy("region", "month").applyInPandasWithState(
-        step, "region STRING, month DATE, reports BIGINT, power_gen DOUBLE", _STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return out.select("region", "month", month_label("month").alias("period"), "reports", "power_gen")
+    in_time = F.col("received_at") < _close("month", lateness_days)
+    return (valid_balance(reports).withColumn("month", month).groupBy("region", "month")
+            .agg(F.count(F.when(in_time, 1)).alias("reports"),
+                 F.coalesce(F.sum(F.when(in_time, F.col("net_generation").cast("bigint"))), F.lit(0)).alias("total"),
+                 F.max("received_at").alias("last_received")))
+
+
+def _close(month: str, lateness_days: int):
+    return F.date_add(F.add_months(month, 1), lateness_days).cast("timestamp_ntz")
+
+
+def closed_months(progress: DataFrame, lateness_days: int = 7) -> DataFrame:
+    """The months whose close has passed, judged by the latest report received so far."""
+    latest = progress.agg(F.max("last_received").alias("latest"))
+    return (progress.where("reports > 0").crossJoin(F.broadcast(latest))  # one row
+            .where(_close("month", lateness_days) <= F.col("latest"))
+            .select("region", "month", month_label("month").alias("period"), "reports",
+                    (F.col("total") / F.col("reports")).alias("power_gen")))
 
 
 def run_watermarked_stream(spark: SparkSession, source: str, checkpoint: str, results: str,
-                           lateness_days: int = 7, files_per_batch: int = 1) -> DataFrame:
-    """Process every file now in ``source``; closed months are appended to ``results``."""
-    from gridcast.session import ship_package
-    ship_package(spark)
-    query = (closed_months(balance_stream(spark, source, files_per_batch), lateness_days).writeStream
-             .outputMode("append").option("checkpointLocation", checkpoint)
-             .format("parquet").option("path", results).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema(CLOSED_SCHEMA).parquet(results)
+                           lateness_days: int = 7, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Process every file now in ``source`` and return the months closed so far."""
+    stream = timely_monthly(balance_stream(spark, source, files_per_batch), lateness_days)
+    return closed_months(_maintain(spark, stream, checkpoint, results, PROGRESS_SCHEMA), lateness_days)

@@ -12,7 +12,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcast.session import read_marker, write_marker
+from gridcast.session import delete_own_path, read_marker, write_marker
 
 MARKER = "_commits"
 
@@ -20,6 +20,7 @@ MARKER = "_commits"
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._written: list[str] = []
 
     def state(self) -> dict:
         text = read_marker(self.spark, f"{self.path}/{MARKER}")
@@ -37,6 +38,10 @@ class VersionedTable:
             return False
         data.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
         write_marker(self.spark, f"{self.path}/{MARKER}", json.dumps({"version": batch_id, "batch": batch_id}))
+        # readers may still use the version before this one; older ones that this object wrote go
+        self._written.append(f"{self.path}/v={batch_id}")
+        while len(self._written) > 2:
+            delete_own_path(self.spark, self._written.pop(0))
         return True
 
     def upsert(self, batch_id: int, rows: DataFrame, keys: list[str]) -> bool:

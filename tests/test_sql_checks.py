@@ -36,6 +36,10 @@ CASES = {
     "monthly_generation_dedup": (generation.monthly_generation_dedup, generation.MONTHLY_GENERATION_DEDUP_SQL),
     "published_vs_computed_monthly": (generation.published_vs_computed_monthly,
                                       generation.PUBLISHED_VS_COMPUTED_MONTHLY_SQL),
+    "read_published_csv": (generation.read_published_csv, generation.MONTHLY_GENERATION_SQL),
+    "reporter_share_of_region": (generation.reporter_share_of_region, generation.REPORTER_SHARE_OF_REGION_SQL),
+    "monthly_generation_vintages": (generation.monthly_generation_vintages,
+                                    generation.MONTHLY_GENERATION_VINTAGES_SQL),
     "read_monthly_series": (series.read_monthly_series, series.READ_MONTHLY_SERIES_SQL),
     "time_axis": (series.time_axis, series.TIME_AXIS_SQL),
     "select_regions": (series.select_regions, series.SELECT_REGIONS_SQL),
