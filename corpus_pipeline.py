@@ -18,7 +18,7 @@ from gridcast.llm.decontamination import without_leaks
 from gridcast.llm.languages import UNKNOWN, fit_language_model, with_language
 from gridcast.llm.pieces import encode_documents
 from gridcast.llm.simhash import near_duplicates
-from gridcast.llm.storage import stored
+from gridcast.session import stored
 
 # a text in which no language reaches this mean probability is in none of the learned ones
 LEAST_LANGUAGE_SCORE = 0.3

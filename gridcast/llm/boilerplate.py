@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.storage import stored
+from gridcast.session import stored
 
 SKETCH_BITS = 10
 # three standard errors of a sketch with 2**SKETCH_BITS registers

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import connected_components
-from gridcast.llm.storage import stored
-from gridcast.session import ship_package
+from gridcast.session import ship_package, stored
 
 KEY_BITS = 62
 BLOCK = 512
