@@ -157,7 +157,7 @@ def train(texts: list[str], languages: list[str], rounds: int = 30, run_words: i
     lengths[-1] = len(ids) - length * (len(lengths) - 1)
     first = np.zeros(len(ids), bool)
     first[np.cumsum(lengths) - lengths] = True
-    onehot = np.eye(len(labels))[gold]
+    onehot = np.eye(len(labels), dtype=np.float32)[gold]
 
     words, k = list(index), len(labels)
     features, firsts = ngram_features(words)
@@ -170,11 +170,12 @@ def train(texts: list[str], languages: list[str], rounds: int = 30, run_words: i
     for step in range(1, rounds + 1):
         ngrams, listed, start, change = weights
         scores = np.add.reduceat(ngrams[features], firsts, axis=0) + listed[member]
-        scores = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30))[ids]
-        forward, backward = forward_backward(scores, lengths, np.exp(start), np.exp(change))
+        scores = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30)).astype(np.float32)[ids]
+        forward, backward = forward_backward(scores, lengths, np.exp(start).astype(np.float32),
+                                             np.exp(change).astype(np.float32))
         wrong = probabilities(forward, backward) - onehot
         by_word = per_bin(ids, wrong, len(words))
-        joint = forward[pairs - 1][:, :, None] * np.exp(change) * (scores * backward)[pairs][:, None, :]
+        joint = forward[pairs - 1][:, :, None] * np.exp(change).astype(np.float32) * (scores * backward)[pairs][:, None, :]
         joint /= joint.sum(axis=(1, 2), keepdims=True)
         gradients = [per_bin(features, np.repeat(by_word, sizes, axis=0), 1 << HASH_BITS),
                      per_bin(member, by_word, k + 1), wrong[first].sum(axis=0),
