@@ -24,6 +24,7 @@ from gridcast.session import fresh_dir, ship_package
 
 STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX_ENTRY = 1000
+RUN_WORDS = 20
 
 _CACHES: dict[str, WordCache] = {}
 
@@ -32,23 +33,50 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _worker_cache(path: str) -> WordCache:
-    """Ids of words as little-endian 32-bit integers.
+class WordEncoder:
+    """Ids of words as little-endian 32-bit integers, by a byte-level tokenizer.
 
-    A byte-level tokenizer never joins a character with white space after it,
-    so a text's ids are those of its words with their leading white space.
+    Such a tokenizer never joins a character with white space after it, so a
+    text's ids are those of its words with their leading white space.  New
+    words are therefore encoded in short runs, which costs less than a call's
+    worth of bookkeeping for each; the bytes that every id stands for tell
+    where a word ends.
     """
-    if path not in _CACHES:
-        tokenizer = Tokenizer.from_file(path)
+
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self.widths[number] = len(token)  # one character for each byte
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.widths[number] = len(token.content.encode())
+
+    def encode(self, keys: list[str]) -> list[bytes]:
+        """The ids of words given by the keys of :func:`cut_words`."""
+        words = [word_of(k) for k in keys]
+        # a word can follow another only if white space parts them, and white space alone would join the next word
+        loose = [i for i, w in enumerate(words) if w[:1].isspace() and not w[-1].isspace()]
+        alone = sorted({*range(len(words))}.difference(loose))
+        order = loose + alone
+        runs = ["".join([words[i] for i in loose[k:k + RUN_WORDS]]) for k in range(0, len(loose), RUN_WORDS)]
+        found = self.tokenizer.encode_batch_fast(runs + [words[i] for i in alone], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in found])
+        word_ends = np.cumsum([len(words[i].encode()) for i in order])
+        ends = 4 * np.searchsorted(np.cumsum(self.widths[ids]), word_ends, side="right")
+        packed, start, encoded = ids.tobytes(), 0, [b""] * len(words)
+        for i, end in zip(order, ends.tolist(), strict=True):
+            encoded[i] = packed[start:end]
+            start = end
+        return encoded
 
-        def encode(words: list[str]) -> list[bytes]:
-            return [_packed(e.ids)
-                    for e in tokenizer.encode_batch_fast([word_of(w) for w in words], add_special_tokens=False)]
 
-        _CACHES[path] = WordCache(encode)
+def _worker_cache(path: str) -> WordCache:
+    if path not in _CACHES:
+        _CACHES[path] = WordCache(WordEncoder(path).encode)
     return _CACHES[path]
 
 
@@ -58,10 +86,11 @@ def _id_lists(parts: list[bytes]) -> pa.ListArray:
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -> None:
-    """Encode ``docs`` and write ``doc_id, file_no, file_start, ids`` in ascending ``doc_id`` order.
+    """Encode ``docs`` and write ``doc_id, file_no, file_start, n_tokens, ids`` in ascending ``doc_id`` order.
 
     Each document ends with ``end_id``; a null text has that id alone.
-    ``file_start`` counts the ids before the document in its file.  Rows that
+    ``file_start`` counts the ids before the document in its file, and
+    ``n_tokens`` its own, so that offsets can be read without the ids.  Rows that
     share a ``doc_id`` are ordered by their text; rows without one come first.
     The tokenizer must be byte-level, and its file must have the same path on
     every machine.
@@ -73,27 +102,28 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         known, start = _worker_cache(tokenizer_path), 0
         for batch in batches:
             first = 0
-            for part in in_slices(batch.column("text")):
+            for part in in_slices(batch.column("text"), 400_000):
                 ids = [b"".join(words) + end for words in known.look_up([cut_words(t) for t in part])]
                 sizes = np.array([len(i) // 4 for i in ids], np.int64)
                 starts = start + np.cumsum(sizes) - sizes
                 start += int(sizes.sum())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(part)), pa.array(starts), _id_lists(ids)],
-                    names=["doc_id", "file_start", "ids"])
+                    [batch.column("doc_id").slice(first, len(part)), pa.array(starts), pa.array(sizes),
+                     _id_lists(ids)],
+                    names=["doc_id", "file_start", "n_tokens", "ids"])
                 first += len(part)
 
     (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
      .sortWithinPartitions("doc_id", "text")
-     .mapInArrow(encode, "doc_id long, file_start long, ids array<int>")
-     .select("doc_id", F.spark_partition_id().alias("file_no"), "file_start", "ids")
+     .mapInArrow(encode, "doc_id long, file_start long, n_tokens long, ids array<int>")
+     .select("doc_id", F.spark_partition_id().alias("file_no"), "file_start", "n_tokens", "ids")
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.stripe.size", STRIPE_BYTES)
      .option("orc.row.index.stride", ROWS_PER_INDEX_ENTRY).orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, file_no, file_start, ids`` as written; filters on ``doc_id`` skip stripes and row groups."""
-    return spark.read.schema("doc_id long, file_no int, file_start long, ids array<int>").orc(path)
+    """``doc_id, file_no, file_start, n_tokens, ids`` as written; filters on ``doc_id`` skip stripes and row groups."""
+    return spark.read.schema("doc_id long, file_no int, file_start long, n_tokens long, ids array<int>").orc(path)
 
 
 def token_file_index(spark: SparkSession, path: str) -> DataFrame:
@@ -118,7 +148,7 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
 
     stored = read_token_files(spark, path)
     # one row per file, so this table stays small however many documents there are
-    sizes = stored.groupBy("file_no").agg(F.max(F.col("file_start") + F.size("ids")).alias("ids"))
+    sizes = stored.groupBy("file_no").agg(F.max(F.col("file_start") + F.col("n_tokens")).alias("ids"))
     before = sizes.selectExpr("file_no", "sum(ids) over (order by file_no) - ids as file_offset")
     rows = stored.mapInArrow(describe, "doc_id long, file_no int, file_start long, n_tokens long, ids_crc32 long")
     return (rows.join(F.broadcast(before), "file_no")

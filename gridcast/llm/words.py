@@ -10,26 +10,29 @@ import pyarrow as pa
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-_LONG_SPACE = re.compile(f"[{WHITE_SPACE}] ")
+_LONG_SPACE = re.compile(f"[{WHITE_SPACE}][ \n]")
 
 
 def cut_words(text: str) -> list[str]:
     """Keys of a text's words with the white space before them, for :func:`word_of`.
 
-    Most words follow a single space, which their key leaves out.  The key of
-    any other word begins with a space and then holds the word as it is.
+    Most words follow a single space, which their key leaves out.  A word after
+    a line break is its own key.  The key of any other word begins with a space
+    and then holds the word as it is.
     """
     if not text:
         return []
     if _LONG_SPACE.search(text):
         return [" " + word for word in _SPACED_WORD.findall(text)]
-    words = text.split(" ")
+    words = text.replace("\n", " \n").split(" ")
     words[0] = " " + words[0]
     return words
 
 
 def word_of(key: str) -> str:
     """The word that a key of :func:`cut_words` stands for; all of a text's words make up the text."""
+    if key[:1] == "\n":
+        return key
     return key[1:] if key[:1] == " " else " " + key
 
 
@@ -50,8 +53,8 @@ class WordCache:
     def look_up(self, texts: list[list[str]]) -> list[list]:
         """The value of every word of every text; missing ones are worked out together."""
         found = [list(map(self.known.get, words)) for words in texts]
-        gaps = [(words, values, [i for i, v in enumerate(values) if v is None])
-                for words, values in zip(texts, found, strict=True) if None in values]
+        gaps = [(words, values, places) for words, values in zip(texts, found, strict=True)
+                if (places := [i for i, v in enumerate(values) if v is None])]
         missing = {words[i] for words, _, places in gaps for i in places}
         new = {word: self.older[word] for word in missing if word in self.older}
         unknown = [word for word in missing if word not in new]
