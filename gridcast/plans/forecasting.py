@@ -21,6 +21,7 @@ from gridcast.operators import metrics as M
 from gridcast.operators import series as SR
 from gridcast.operators import splits as SP
 from gridcast.operators import summaries as S
+from gridcast.operators.models.backtest import backtest
 from gridcast.operators.models.forest import forest_regression
 from gridcast.operators.models.knn import knn_regression
 from gridcast.operators.models.linear import linear_trend
@@ -56,7 +57,7 @@ def fit_and_predict(split: DataFrame, points: DataFrame, models=POINT_MODELS, se
         elif model == "knn":
             fitted.append(knn_regression(train, points))
         elif model == "forest":
-            fitted.append(forest_regression(train, points, seed=seed))
+            fitted.append(forest_regression(train, points, seed=seed).drop("low", "high"))
         else:
             raise ValueError(f"unknown model {model}")
     return reduce(lambda a, b: a.unionByName(b), fitted)
@@ -90,6 +91,20 @@ def horizon_forecast(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     return pred.select("region", "model", "t", "prediction")
 
 
+def forecast_horizon_intervals(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """How far the forest's trees disagree at each half-yearly horizon; this promises no coverage."""
+    split = split_series(published_series(spark, data_dir), seed)
+    return (forest_regression(training_rows(split), horizon_points(split), seed=seed)
+            .select("region", "t", "low", "prediction", "high"))
+
+
+def forecast_backtest_job(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Mean absolute error of past forecasts per region and months ahead, for the three point models."""
+    misses = [F.avg(F.abs(F.col("actual") - F.col(m))).alias(f"{m}_mae") for m in POINT_MODELS]
+    return (backtest(published_series(spark, data_dir), seed=seed).groupBy("region", "horizon_months")
+            .agg(F.count(F.lit(1)).alias("forecasts"), *misses))
+
+
 def fitted_curves(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Each model's curve on an even grid, beside its training points."""
     split = split_series(published_series(spark, data_dir), seed)

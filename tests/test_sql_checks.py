@@ -7,12 +7,13 @@ import os
 import pytest
 
 from conftest import duck_rows, rows_of
-from gridcast.plans import assets, generation, series
+from gridcast.plans import assets, feeds, generation, series
 
 TABLES = ["power_plants", "substations", "transmission_lines", "balance_reports", "feed_lines",
           "generation_monthly"]
 
 CASES = {
+    "asset_delivery_changes": (feeds.asset_delivery_changes, feeds.ASSET_DELIVERY_CHANGES_SQL),
     "plant_counts": (assets.plant_counts, assets.PLANT_COUNTS_SQL),
     "substation_connections": (assets.substation_connections, assets.SUBSTATION_CONNECTIONS_SQL),
     "line_lengths": (assets.line_lengths, assets.LINE_LENGTHS_SQL),
