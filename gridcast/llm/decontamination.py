@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.words import WordCache, in_slices
+from gridcast.llm.words import WordCache, held_by_worker, in_slices
 from gridcast.session import ship_package
 
 # Word positions that each mask keeps.  The last two leave a hit in any passage of
@@ -102,19 +102,16 @@ class PassageIndex:
         return [(text, passage, max(0, -first), share) for (text, passage), (share, first) in sorted(best.items())]
 
 
-_WORDS = WordCache(word_hashes)
-
-
 def passages_in(text: Column, index: Broadcast, similarity: float) -> Column:
     """The passages that each text contains; none for a null."""
 
     @F.arrow_udf("array<struct<item_id:long, first_word:int, similarity:double>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        passages = index.value
+        passages, known = index.value, held_by_worker("word hashes", lambda: WordCache(word_hashes))
         for texts in batches:
             results: list[list[dict]] = []
             for part in in_slices(texts):
-                hashes = [b"".join(words) for words in _WORDS.look_up([t.split() for t in part])]
+                hashes = [b"".join(words) for words in known.look_up([t.split() for t in part])]
                 ends = np.cumsum([len(h) // 8 for h in hashes])
                 found = passages.find(np.frombuffer(b"".join(hashes), "<u8"), ends, similarity)
                 first = len(results)

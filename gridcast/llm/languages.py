@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.words import WordCache, in_slices
+from gridcast.llm.words import WordCache, held_by_worker, in_slices
 from gridcast.session import ship_package
 
 UNKNOWN = "und"
@@ -203,9 +203,6 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 250, seed:
     return train([r["text"] for r in sample], [r["lang"] for r in sample], seed=seed)
 
 
-_WORKER: dict[int, WordCache] = {}
-
-
 def predict_language(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
     """Each text's ``lang_pred`` and ``score``, the mean probability of that language over the text's words.
 
@@ -222,10 +219,8 @@ def predict_language(text: Column, model: LanguageModel, spark: SparkSession) ->
             scores = iter(model.word_scores([w for w in letters if w]) if any(letters) else ())
             return [next(scores).tobytes() if w else b"" for w in letters]
 
-        known = _WORKER.get(id(model))
-        if known is None:
-            _WORKER.clear()
-            known = _WORKER[id(model)] = WordCache(score)
+        # the cache refers to its model, so no other model can have the same id meanwhile
+        known = held_by_worker(("languages", id(model)), lambda: WordCache(score))
         start, change = np.exp(model.start), np.exp(model.change)
         width = 4 * len(model.labels)
         for texts in batches:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from gridcast.llm.words import WordCache, in_slices
+from gridcast.llm.words import WordCache, held_by_worker, in_slices
 from gridcast.session import ship_package
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -153,15 +153,6 @@ class PieceEncoder:
         return out
 
 
-_ENCODERS: dict[str, PieceEncoder] = {}
-
-
-def _worker_encoder(path: str) -> PieceEncoder:
-    if path not in _ENCODERS:
-        _ENCODERS[path] = PieceEncoder(path)
-    return _ENCODERS[path]
-
-
 def encode_pieces(text: Column, model_path: str, decode: bool = False) -> Column:
     """Each text's ``ids`` with the end id and, for every id, the byte of the text at which its piece ``ends``.
 
@@ -172,7 +163,7 @@ def encode_pieces(text: Column, model_path: str, decode: bool = False) -> Column
 
     @F.arrow_udf("struct<ids:array<int>, ends:array<int>, decoded:string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _worker_encoder(model_path)
+        encoder = held_by_worker(("pieces", model_path), lambda: PieceEncoder(model_path))
         last = _packed([encoder.model.eos_id()])
         for texts in batches:
             ids, ends, decoded, sizes = [], [], [], [0]

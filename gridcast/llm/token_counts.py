@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.words import WordCache, cut_words, in_slices, word_of
+from gridcast.llm.words import WordCache, cut_words, held_by_worker, in_slices, word_of
 from gridcast.session import ship_package
 
 # How byte-level BPE cuts text into pieces that never merge with each other.
@@ -120,14 +120,9 @@ class ByteMerges:
         return [w for part in parts for w in cut_words(part)], len(parts) - 1
 
 
-_CACHES: dict[str, tuple[ByteMerges, WordCache]] = {}
-
-
-def _worker_cache(path: str) -> tuple[ByteMerges, WordCache]:
-    if path not in _CACHES:
-        merges = ByteMerges(path)
-        _CACHES[path] = merges, WordCache(merges.count_spaced_words)
-    return _CACHES[path]
+def _merges_and_words(path: str) -> tuple[ByteMerges, WordCache]:
+    merges = ByteMerges(path)
+    return merges, WordCache(merges.count_spaced_words)
 
 
 def token_count(text: Column, tokenizer_path: str) -> Column:
@@ -135,7 +130,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("long")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        merges, known = _worker_cache(tokenizer_path)
+        merges, known = held_by_worker(("token counts", tokenizer_path), lambda: _merges_and_words(tokenizer_path))
         for texts in batches:
             found: list[int] = []
             for part in in_slices(texts):

@@ -19,16 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridcast.llm.words import WordCache, cut_words, in_slices, word_of
+from gridcast.llm.words import WordCache, cut_words, held_by_worker, in_slices, word_of
 from gridcast.session import fresh_dir, ship_package
 
 STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX_ENTRY = 1000
 RUN_WORDS = 20
 
-_CACHES: dict[str, WordCache] = {}
-
-
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -74,12 +71,6 @@ class WordEncoder:
         return encoded
 
 
-def _worker_cache(path: str) -> WordCache:
-    if path not in _CACHES:
-        _CACHES[path] = WordCache(WordEncoder(path).encode)
-    return _CACHES[path]
-
-
 def _id_lists(parts: list[bytes]) -> pa.ListArray:
     offsets = np.cumsum([0, *(len(p) // 4 for p in parts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), "<i4")))
@@ -99,7 +90,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     end = _packed([end_id])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, start = _worker_cache(tokenizer_path), 0
+        known = held_by_worker(("token files", tokenizer_path), lambda: WordCache(WordEncoder(tokenizer_path).encode))
+        start = 0
         for batch in batches:
             first = 0
             for part in in_slices(batch.column("text"), 400_000):

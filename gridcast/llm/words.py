@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
 
@@ -69,6 +70,22 @@ class WordCache:
         return found
 
 
+_HELD: dict[Hashable, Any] = {}
+
+
+def held_by_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, kept by this Python worker until it is asked for something else.
+
+    Spark's workers outlive a task and serve later steps too.  Holding one
+    step's words at a time keeps their memory bounded however many steps a
+    job has.
+    """
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]
+
+
 def in_slices(texts: pa.Array, max_characters: int = 4_000_000) -> Iterator[list[str]]:
     """The texts of one Arrow batch in lists of about ``max_characters``; a null is an empty text.
 
