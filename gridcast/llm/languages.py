@@ -220,12 +220,12 @@ def predict_language(text: Column, model: LanguageModel, spark: SparkSession) ->
             return [next(scores).tobytes() if w else b"" for w in letters]
 
         # the cache refers to its model, so no other model can have the same id meanwhile
-        known = held_by_worker(("languages", id(model)), lambda: WordCache(score))
+        known = held_by_worker(("languages", id(model)), lambda: WordCache(score, limit=150_000))
         start, change = np.exp(model.start), np.exp(model.change)
         width = 4 * len(model.labels)
         for texts in batches:
             best, scores = [], []
-            for part in in_slices(texts, 8_000_000):
+            for part in in_slices(texts):
                 found = [b"".join(words) for words in known.look_up([t.split() for t in part])]
                 lengths = np.array([len(f) // width for f in found])
                 order = np.argsort(-lengths, kind="stable")
