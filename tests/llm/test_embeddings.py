@@ -60,3 +60,43 @@ def test_links_are_counted_across_blocks(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def made_up_crowd(rng, size, dims=32):
+    """Made-up vectors of a mutual cosine near 0.8, none of which link but for planted pairs at about 0.905."""
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    center = unit(rng.normal(size=(1, dims)))
+
+    def apart(rows):
+        return unit(rows - (rows @ center.T) * center)
+
+    own = apart(rng.normal(size=(size, dims)))
+    crowd = 0.8 ** 0.5 * center + 0.2 ** 0.5 * own
+    other = apart(rng.normal(size=(size // 20, dims)))
+    other = apart(other - (other * own[:len(other)]).sum(axis=1, keepdims=True) * own[:len(other)])
+    partners = 0.8 ** 0.5 * center + 0.2 ** 0.5 * (0.525 * own[:len(other)] + (1 - 0.525 ** 2) ** 0.5 * other)
+    return np.concatenate([crowd, partners])
+
+
+def all_pairs(spark, vectors, partitions, **settings):
+    """Links and groups found, and those of a comparison of all pairs."""
+    near = vectors @ vectors.T >= 0.9
+    root = np.arange(len(vectors))
+    while not np.array_equal(lower := np.where(near, root, len(root)).min(axis=1), root):
+        root = lower
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"])
+             for r in near_duplicate_vectors(table.repartition(partitions), cosine=0.9, **settings).collect()}
+    return found, {i: (int(n) - 1, int(r)) for i, (n, r) in enumerate(zip(near.sum(axis=1), root, strict=True))}
+
+
+def test_links_within_a_crowd_of_alike_vectors(spark):
+    rng = np.random.default_rng(12)
+    vectors = np.concatenate([made_up_crowd(rng, 2000), rng.normal(size=(4000, 32))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found, want = all_pairs(spark, vectors, 4, window=16)
+    missed = sum(found[i] != want[i] for i in want)
+    assert sum(n > 0 for n, _ in want.values()) >= 200
+    assert missed <= 2
