@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from gridcast.llm import embeddings
 from gridcast.llm.embeddings import near_duplicate_vectors
@@ -100,3 +101,22 @@ def test_links_within_a_crowd_of_alike_vectors(spark):
     missed = sum(found[i] != want[i] for i in want)
     assert sum(n > 0 for n, _ in want.values()) >= 200
     assert missed <= 2
+
+
+@pytest.mark.parametrize("window", [16, 256])
+def test_many_small_partitions(spark, window):
+    """Made-up pairs of vectors, sorted into partitions that hold fewer rows than a pass compares."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    rng = np.random.default_rng(5)
+    rows, other = rng.normal(size=(2, 700, 32))
+    other -= (other * rows).sum(axis=1, keepdims=True) / (rows * rows).sum(axis=1, keepdims=True) * rows
+    rows, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (rows, other))
+    vectors = np.concatenate([rows, 0.905 * rows + (1 - 0.905 ** 2) ** 0.5 * other])
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", 200)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        found, want = all_pairs(spark, vectors, 4, window=window)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(found[i] != want[i] for i in want) <= 2
