@@ -37,38 +37,57 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return spread.where(certain).select("line").unionByName(exact.select("line"))
 
 
-def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_words: int = 5, max_share: float = 0.5) -> DataFrame:
+def _amid_own_text(marked: DataFrame) -> DataFrame:
+    """``line, site`` of the marked lines whose text consists, apart from the line itself, mostly of text of its own.
+
+    The lines of a copied text stand among each other instead, even where a
+    copy was changed here and there.  Equal texts count for one site.
+    """
+    shared = F.aggregate("_lines", F.lit(0), lambda total, line: total + line["chars"])
+    own = F.col("chars") - F.col("shared")
+    return (marked.withColumn("shared", shared).select("site", "chars", "shared", F.explode("_lines").alias("_line"))
+            .where((own > 0) & (own >= F.col("shared") - F.col("_line.chars"))).select("_line.line", "site"))
+
+
+def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_words: int = 5) -> DataFrame:
     """``docs`` with a ``text`` that lacks the lines found on ``min_sites`` sites (``source``) or more.
 
     ``removed_lines`` tells how many lines went.  Lines of fewer than
-    ``min_words`` words recur by chance and stay.  If more than ``max_share``
-    of a document's characters are such lines, the document is itself a copied
-    text, not a page around boilerplate; it stays as it is, for a
-    near-duplicate step to judge.  A null source is one more site.  Null and
-    empty texts stay as they are, all other columns are kept, and repeated
-    rows are treated alike.
+    ``min_words`` words recur by chance and stay.  Only sites where a line
+    stands amid other text count, so the lines of a text that was itself
+    copied to many sites stay, for a near-duplicate step to judge.  The others
+    go from every document, however much of it they make up.  A null source is
+    one more site.  Null and empty texts stay as they are, all other columns
+    are kept, and repeated rows are treated alike.
     """
     columns = [c for c in docs.columns if c != "removed_lines"]
     site = F.coalesce(F.col("source").cast("string"), F.lit(""))
     lines = (docs.select(site.alias("site"), F.explode(F.split("text", "\n")).alias("text"))
              .where(_is_long(F.col("text"), min_words)).select("site", _line_key(F.col("text")).alias("line")))
-    widespread = stored(widespread_lines(lines, min_sites), "boilerplate")
+    widespread = stored(widespread_lines(lines, min_sites), "widespread-lines")
 
     # only texts that hold such lines are looked up again, each by its own hash
     text_key = F.xxhash64("text", F.length("text"))
-    marked = (docs.select(text_key.alias("text_key"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("text"))
-              .where(_is_long(F.col("text"), min_words)).select("text_key", _line_key(F.col("text")).alias("line"))
-              .join(widespread, "line").groupBy("text_key").agg(F.collect_set("line").alias("_lines")))
-    marked = stored(marked, "boilerplate-texts")
+    distinct_lines = F.array_distinct(F.transform(F.split("text", "\n"), F.trim))
+    marked = (docs.select(text_key.alias("text_key"), site.alias("site"), distinct_lines.alias("lines"))
+              .select("text_key", "site", F.length(F.array_join("lines", "")).alias("chars"), F.explode("lines").alias("text"))
+              .where(_is_long(F.col("text"), min_words))
+              .select("text_key", "site", "chars", _line_key(F.col("text")).alias("line"), F.length("text").alias("line_chars"))
+              .join(widespread, "line").groupBy("text_key")
+              .agg(F.min("site").alias("site"), F.max("chars").alias("chars"),
+                   F.collect_set(F.struct("line", F.col("line_chars").alias("chars"))).alias("_lines")))
+    marked = stored(marked, "widespread-texts")
+    boilerplate = stored(widespread_lines(_amid_own_text(marked), min_sites), "boilerplate")
+    marked = stored(marked.select("text_key", F.explode("_lines.line").alias("line")).join(boilerplate, "line")
+                    .groupBy("text_key").agg(F.collect_set("line").alias("_lines")), "boilerplate-texts")
     all_lines = F.split("text", "\n")
     own = F.filter(all_lines, lambda line: ~F.array_contains("_lines", _line_key(line)))
-    text = F.array_join(own, "\n")
-    cut = F.col("_lines").isNotNull() & (F.length(text) >= (1 - max_share) * F.length("text"))
+    cut = F.col("_lines").isNotNull()
     # the marked texts grow with the corpus, so they are never broadcast, however few they are
     return (docs.withColumn("_key", text_key)
             .join(marked.withColumnRenamed("text_key", "_key").hint("merge"), "_key", "left")
             .withColumn("removed_lines", F.when(cut, F.size(all_lines) - F.size(own)).otherwise(0))
-            .withColumn("text", F.when(cut, text).otherwise(F.col("text")))
+            .withColumn("text", F.when(cut, F.array_join(own, "\n")).otherwise(F.col("text")))
             .select(*columns, "removed_lines"))
 
 

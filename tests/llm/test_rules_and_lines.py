@@ -80,6 +80,23 @@ def test_lines_on_many_sites_go(spark):
     assert without_boilerplate(table.limit(0)).count() == 0
 
 
+def test_shared_lines_go_from_short_pages_but_copied_texts_stay(spark):
+    """Made-up pages that consist mostly of a shared passage, and a text copied with a changed line on each site."""
+    rng = random.Random(9)
+    passage = " ".join(f"p{k}" for k in range(60))
+    body = [f"part {k} of a text that many sites have copied" for k in range(5)]
+    docs, want = [], {}
+    for number in range(30):
+        own = " ".join(f"u{rng.randint(0, 10**9)}" for _ in range(6))
+        docs.append((number, f"{own}\n{passage}", f"s{number}"))
+        want[number] = (own, 1)
+        copy = "\n".join([*body[:number % 5], own + " changed", *body[number % 5 + 1:]])
+        docs += [(100 + number, copy, f"s{number}"), (200 + number, "\n".join(body), f"s{number}")]
+        want |= {100 + number: (copy, 0), 200 + number: ("\n".join(body), 0)}
+    found = without_boilerplate(spark.createDataFrame(docs, "doc_id long, text string, source string"))
+    assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in found.collect()} == want
+
+
 def luhn(number):
     digits = [int(c) for c in re.sub(r"\D", "", number)][::-1]
     return sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])
