@@ -24,7 +24,7 @@ from gridcast.session import ship_package, stored
 # Difference covers by period: every shift is the difference of two of these positions.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 PRIMES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-PLACES = "key long, check long, doc_id long, text_key long, place int, known boolean"
+PLACES = "key long, check int, doc_id long, text_key int, places array<int>, known boolean"
 
 
 def words_of(text: str) -> list[bytes]:
@@ -62,13 +62,39 @@ class _Texts:
         return self.place + size <= self.sizes[self.owner]
 
 
-def _batch_of(keys: np.ndarray, checks: np.ndarray, ids: np.ndarray, text_keys: np.ndarray, places: np.ndarray,
-              known: np.ndarray, apart: np.ndarray) -> pa.RecordBatch:
-    """Places as rows.  Those set ``apart`` need no comparison, so they get keys of their own and are spread evenly."""
-    own = (ids ^ text_keys).astype(np.uint64) * np.uint64(PRIMES[0]) + places.astype(np.uint64) * np.uint64(PRIMES[1])
-    columns = [np.where(apart, own, keys).astype(np.int64), checks.astype(np.int64), ids, text_keys, places.astype(np.int32), known]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
-                                      names=["key", "check", "doc_id", "text_key", "place", "known"])
+def _groups(*columns: np.ndarray) -> np.ndarray:
+    """Where a new group of equal neighbours begins."""
+    return np.flatnonzero(np.r_[len(columns[0]) > 0, np.any([c[1:] != c[:-1] for c in columns], axis=0)][:len(columns[0])])
+
+
+def _rows(held: _Texts, at: np.ndarray, keys: np.ndarray, checks: np.ndarray, ids: np.ndarray, text_keys: np.ndarray,
+          known: np.ndarray, open_places: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
+    """The places ``at`` as rows of two kinds.
+
+    Of the places that are ``known`` to be repeated, each run of consecutive
+    ``number``s is one row with its first and last place.  Each text's ``open_places`` with the same key make a row
+    that is yet to be compared with other slices.
+    """
+    owner, place = held.owner[at], held.place[at]
+    at_known = np.flatnonzero(known)
+    first = _groups(owner[at_known], number[at_known] - np.arange(len(at_known)))
+    last = np.r_[first[1:], len(at_known)][:len(first)] - 1
+    runs = at_known[first]
+    # known rows need no partner: keys of their own spread them evenly
+    own = ids[owner[runs]] ^ text_keys[owner[runs]] ^ place[runs]
+
+    open_at = np.flatnonzero(open_places)
+    open_at = open_at[np.lexsort((owner[open_at], checks[open_at], keys[open_at]))]
+    starts = _groups(owner[open_at], checks[open_at], keys[open_at])
+    single = open_at[starts]
+    offsets = np.r_[starts, len(open_at), len(open_at) + 2 * np.arange(1, len(runs) + 1)]
+    places = np.r_[place[open_at], np.stack([place[runs], place[at_known[last]]], axis=1).ravel()]
+    both = np.r_[single, runs]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.r_[keys[single].astype(np.int64), own]), pa.array(np.r_[checks[single], np.zeros(len(runs), np.int32)]),
+         pa.array(ids[owner[both]]), pa.array(text_keys[owner[both]]),
+         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(places, pa.int32())),
+         pa.array(np.arange(len(both)) >= len(single))], names=["key", "check", "doc_id", "text_key", "places", "known"])
 
 
 def _anchors(texts: DataFrame, size: int, period: int) -> DataFrame:
@@ -84,11 +110,9 @@ def _anchors(texts: DataFrame, size: int, period: int) -> DataFrame:
                 at = np.flatnonzero(held.starts(size) & np.isin(held.place % period, COVERS[period]))
                 keys = _run_hashes(held.words, size, PRIMES[0])[at]
                 _, first, group, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-                known = count[group] > 1
-                apart = known.copy()
-                apart[first] = False
-                owner = held.owner[at]
-                yield _batch_of(keys, np.zeros(len(at), np.int64), ids[owner], text_keys[owner], held.place[at], known, apart)
+                one_each = np.zeros(len(at), bool)
+                one_each[first] = True
+                yield _rows(held, at, keys, np.zeros(len(at), np.int32), ids, text_keys, count[group] > 1, one_each, np.arange(len(at)))
 
     return texts.select("doc_id", "text_key", "text").mapInArrow(anchors, PLACES)
 
@@ -114,21 +138,22 @@ def _windows(texts: DataFrame, window: int, period: int) -> DataFrame:
                 np.add.at(change, anchors + 1, -1)
                 at = np.flatnonzero((np.cumsum(change[:-1]) > 0) & held.starts(window))
                 keys, checks = (_run_hashes(held.words, window, p)[at] for p in PRIMES)
-                owner = held.owner[at]
-                order = np.lexsort((ids[owner], checks, keys))
-                at, owner, keys, checks = at[order], owner[order], keys[order], checks[order]
-                new = np.ones(len(at), bool)
-                new[1:] = (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1])
-                known = ids[owner] > ids[owner[np.flatnonzero(new)]][np.cumsum(new) - 1] if len(at) else new
-                yield _batch_of(keys, checks, ids[owner], text_keys[owner], held.place[at], known, known)
+                checks = (checks >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                holder = ids[held.owner[at]]
+                order = np.lexsort((holder, checks, keys))
+                new = _groups(checks[order], keys[order])
+                smallest = np.empty(len(at), np.int64)
+                smallest[order] = np.repeat(holder[order[new]], np.diff(np.r_[new, len(at)]))
+                yield _rows(held, at, keys, checks, ids, text_keys, holder > smallest, holder == smallest, held.place[at])
 
     return texts.select("doc_id", "text_key", "text", "places").mapInArrow(windows, PLACES)
 
 
 def _places_by_text(rows: DataFrame, repeated: Column) -> DataFrame:
     """``doc_id, text_key, places`` of the rows that are known or found to be repeated."""
+    places = F.when(F.col("known"), F.sequence(F.col("places")[0], F.element_at("places", -1))).otherwise(F.col("places"))
     return (rows.withColumn("repeated", repeated).where("known or repeated").groupBy("doc_id", "text_key")
-            .agg(F.collect_set("place").alias("places")))
+            .agg(F.flatten(F.collect_set(places)).alias("places")))
 
 
 def _kept_words(text: Column, places: Column, window: int) -> Column:
@@ -172,7 +197,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     period = max(p for p in COVERS if p <= max(1, 2 * window // 3))
     keyed = docs.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1)),
-                              "_key": F.xxhash64("text")})
+                              "_key": F.hash("text")})
     texts = keyed.select(F.col("_doc").alias("doc_id"), F.col("_key").alias("text_key"), "text").where("text is not null")
     same = Window.partitionBy("key", "check")
     # what is looked up by text grows with the corpus, so it is never broadcast, however little it is
