@@ -19,8 +19,23 @@ from pyspark.sql import functions as F
 ACCEPTED_PATTERN = (r"^(?:([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
                     r"(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?: ([AaPp])[Mm])?)?)?"
                     r"|([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2}))\z")
-# year, month, day, hour, minute, second and the letter of AM or PM, from the groups of either layout
-DATE_PARTS = "$3$8,$1$9,$2$10,$4$11,$5$12,$6$13,$7"
+# Year, month, day, hour, minute, second and the letter of AM or PM, from the groups of either layout.
+# The zeros make a missing part a number, as a failed cast would cost more than all the rest.
+DATE_PARTS = "0$3$8,0$1$9,0$2$10,0$4$11,0$5$12,0$6$13,$7"
+
+
+def _date_parts(text: Column) -> Column:
+    """The parts of an accepted date as seven texts; anything else gives fewer or null."""
+    # no accepted layout has a comma, and only an accepted one gets six of them
+    return F.when(~text.contains(","), F.split(F.regexp_replace(text, ACCEPTED_PATTERN, DATE_PARTS), ","))
+
+
+def _from_parts(parts: Column) -> Column:
+    number = lambda i: F.get(parts, i).try_cast("int")
+    half, hour, second = F.lower(F.get(parts, 6)), number(3), number(5)
+    hour_of_day = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + F.when(half == "p", 12).otherwise(0))
+    return F.when((F.size(parts) == 7) & (second < 60), F.try_make_timestamp_ntz(
+        number(0), number(1), number(2), hour_of_day, number(4), second))
 
 
 def observation_time(text: Column | str) -> Column:
@@ -29,25 +44,22 @@ def observation_time(text: Column | str) -> Column:
     Accepts the layouts above; anything else, impossible calendar dates
     (2/30, 4/31) and out-of-range clock fields give null, never a date rolled
     into the next month.  The parts are put together without a time zone, so
-    the session's zone makes no difference.
+    the session's zone makes no difference.  Over many rows,
+    :func:`with_observation_time` is faster.
     """
     text = F.col(text) if isinstance(text, str) else text
-
-    def build(parts: Column) -> Column:
-        number = lambda i: F.coalesce(F.get(parts, i).try_cast("int"), F.lit(0))
-        half, hour = F.lower(F.get(parts, 6)), number(3)
-        hour_of_day = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + F.when(half == "p", 12).otherwise(0))
-        return F.when(number(5) < 60, F.try_make_timestamp_ntz(number(0), number(1), number(2), hour_of_day, number(4),
-                                                               number(5).cast("decimal(16,6)")))
-
     # bound by a one-element array, so that the text is taken apart once
-    parts = F.array(F.split(F.regexp_replace(text, ACCEPTED_PATTERN, DATE_PARTS), ","))
-    return F.when(text.rlike(ACCEPTED_PATTERN), F.transform(parts, build)[0])
+    return F.transform(F.array(_date_parts(text)), _from_parts)[0]
 
 
 def with_observation_time(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add ``out`` = :func:`observation_time` of column ``text``."""
-    return df.withColumn(out, observation_time(text))
+    """Add ``out`` = :func:`observation_time` of column ``text``.
+
+    The parts get a column of their own before they are put together, so that
+    Spark compiles both steps and takes each text apart once.
+    """
+    parts = df.withColumn("_date_parts", _date_parts(F.col(text)))
+    return parts.withColumn(out, _from_parts(F.col("_date_parts"))).drop("_date_parts")
 
 
 def month_start(ts: Column | str) -> Column:

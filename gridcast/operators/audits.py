@@ -40,17 +40,28 @@ def duplicate_report_audit(balance: DataFrame) -> DataFrame:
     )
 
 
+def latest_versions(reports: DataFrame, place: list[str]) -> DataFrame:
+    """The latest of each report's rows, which carry a number of ``versions`` to add up.
+
+    ``place`` names columns that depend on the report's key and that the rows
+    are partitioned by already, so no further shuffle follows.
+    """
+    latest = F.max(F.struct("received_at", "net_generation", "total_interchange", "region"))
+    return (reports.groupBy(*place, *REPORT_KEY).agg(latest.alias("kept"), F.sum("versions").alias("versions"))
+            .select(*place, *REPORT_KEY, "kept.net_generation", "kept.total_interchange", "kept.region", "kept.received_at",
+                    "versions"))
+
+
 def latest_report_revision(balance: DataFrame) -> DataFrame:
     """One row per (reporter, observation time): the latest received revision.
 
     Ties on ``received_at`` go to the greatest net generation, then
     interchange, then region bytes, nulls lowest; ``versions`` counts all rows
-    of the key.  A max over a struct is an ordinary partial aggregate.
+    of the key.  Reports seldom repeat, so rows are shuffled first and sorted
+    once instead of being sorted for a partial aggregation too.
     """
-    latest = F.max(F.struct("received_at", "net_generation", "total_interchange", "region"))
-    out = balance.groupBy(*REPORT_KEY).agg(latest.alias("kept"), F.count(F.lit(1)).alias("versions"))
-    return out.select("reporter_id", "observed_at", "kept.net_generation", "kept.total_interchange",
-                      "kept.region", "kept.received_at", "versions")
+    rows = balance.select(*BALANCE_COLUMNS, F.lit(1).cast("long").alias("versions")).repartition(*REPORT_KEY)
+    return latest_versions(rows, [])
 
 
 def reporter_region_changes(balance: DataFrame) -> DataFrame:

@@ -203,12 +203,12 @@ def latest_report_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ReportStore(spark, fresh_dir(spark, "report-store"))
     last = reports.agg(F.max("received_at")).first()[0]
     if last is None:
-        store.merge(reports)
+        store.merge(reports, "first load")
     else:
         # reports without an arrival time join the first load
         first_load = F.coalesce(F.col("received_at") < F.lit(last - CORRECTION_SPAN), F.lit(True))
-        store.merge(reports.where(first_load))
-        store.merge(reports.where(~first_load))
+        store.merge(reports.where(first_load), "first load")
+        store.merge(reports.where(~first_load), "corrections")
     return store.read()
 
 

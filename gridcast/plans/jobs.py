@@ -18,78 +18,81 @@ The monthly job writes ``<out>/summary`` as headerless CSV
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import summaries as S
-from gridcast.session import build_session, checkpoint_root, fresh_dir, path_exists
+from gridcast.session import build_session, checkpoint_root, fresh_dir, path_exists, remove_stored, stored
 from gridcast.sources.tables import read_table
 from gridcast.sources import feeds as FD
 from gridcast.sources.sinks import write_key_values, write_summary_csv
 
 
-def _prepare(spark: SparkSession, lines: DataFrame, layout: str, out: str) -> DataFrame:
+def _refuse_existing(spark: SparkSession, out: str) -> None:
     checkpoint_root(spark)
     if path_exists(spark, out):
         raise FileExistsError(f"output {out} already exists")
-    # lines are judged beside the scan; copies go once only keys and typed fields are left
-    judged = FD.judge_lines(lines.where(F.col("feed") == layout), layout)
-    FD.quarantine(judged).distinct().write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return judged
+
+
+def _summary_job(spark: SparkSession, lines: DataFrame, layout: str, out: str,
+                 summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Parse the lines of a layout once, set the bad ones aside and summarise the records."""
+    _refuse_existing(spark, out)
+    typed = stored(FD.typed_lines(FD.judge_lines(lines.where(F.col("feed") == layout))), "typed-lines")
+    FD.quarantine(typed).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    summary = summarise(typed.where("reason is null")).checkpoint()
+    remove_stored(typed)
+    return summary
 
 
 def plant_counts_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Count plant records per region and source from delivered plant lines."""
-    judged = _prepare(spark, lines, "plants", out)
-    records = FD.asset_records(judged).distinct().select("region", "source")
-    summary = S.plant_counts(records).checkpoint()
+    summary = _summary_job(spark, lines, "plants", out, S.plant_counts)
     write_key_values(spark, summary, ["region", "source"], "plant_count", f"{out}/summary")
     return summary
 
 
 def substation_connections_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Total connections per region from delivered substation lines."""
-    judged = _prepare(spark, lines, "substations", out)
-    records = FD.asset_records(judged).distinct().select("region", F.col("amount").alias("connections"))
-    summary = S.substation_connections(records).checkpoint()
+    summary = _summary_job(spark, lines, "substations", out,
+                           lambda records: S.substation_connections(records.withColumnRenamed("amount", "connections")))
     write_key_values(spark, summary, ["region"], "total_connections", f"{out}/summary")
     return summary
 
 
 def line_lengths_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Total line length per region from delivered transmission-line lines."""
-    judged = _prepare(spark, lines, "lines", out)
-    records = FD.asset_records(judged).distinct().select("region", F.col("amount").alias("length"))
-    summary = S.line_lengths(records).checkpoint()
+    summary = _summary_job(spark, lines, "lines", out,
+                           lambda records: S.line_lengths(records.withColumnRenamed("amount", "length")))
     write_key_values(spark, summary, ["region"], "total_length", f"{out}/summary")
     return summary
 
 
 def monthly_generation_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Mean net generation per region and month from delivered balance lines."""
-    judged = _prepare(spark, lines, "balance", out)
-    summary = S.monthly_generation(FD.balance_records(judged).distinct()).checkpoint()
+    summary = _summary_job(spark, lines, "balance", out,
+                           lambda records: S.monthly_generation(records.withColumnRenamed("amount", "net_generation")))
     write_summary_csv(spark, summary, ["region", "period"], "power_gen", f"{out}/summary")
     return summary
 
 
 TYPED_SCHEMAS = {
-    "plants": ["file_name", "line_no", "asset_id AS plant_id", "region", "source"],
-    "substations": ["file_name", "line_no", "asset_id AS substation_id", "region", "amount AS connections"],
-    "lines": ["file_name", "line_no", "asset_id AS line_id", "region", "amount AS length"],
+    "plants": ["id AS plant_id", "region", "source"],
+    "substations": ["id AS substation_id", "region", "amount AS connections"],
+    "lines": ["id AS line_id", "region", "amount AS length"],
+    "balance": ["id AS reporter_id", "observed_at", "amount AS net_generation", "total_interchange", "region"],
 }
 
 
-def ingest_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """The typed table of each layout, the quarantine and the validity of every line, without copies."""
-    judged = FD.judge_lines(lines)
-    tables = {layout: FD.asset_records(judged.where(F.col("feed") == layout)).selectExpr(*cols)
-              for layout, cols in TYPED_SCHEMAS.items()}
-    tables["balance"] = FD.balance_records(judged.where(F.col("feed") == "balance"))
-    tables["quarantine"] = FD.quarantine(judged)
-    tables["validity"] = judged.select("file_name", "line_no", "feed", F.col("reason").isNull().alias("valid"))
-    return {name: table.distinct() for name, table in tables.items()}
+def ingest_tables(typed: DataFrame) -> dict[str, DataFrame]:
+    """The table of each layout, the quarantine and the validity of every line, cut from :func:`typed_lines`."""
+    tables = {layout: typed.where((F.col("feed") == layout) & F.col("reason").isNull()).selectExpr(*FD.LINE_KEY, *columns)
+              for layout, columns in TYPED_SCHEMAS.items()}
+    tables["quarantine"] = FD.quarantine(typed)
+    tables["validity"] = typed.select("file_name", "line_no", "feed", F.col("reason").isNull().alias("valid"))
+    return tables
 
 
 def feed_ingest_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
@@ -99,11 +102,11 @@ def feed_ingest_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFram
     ``<out>/quarantine``; bad lines never stop the job.  Returns the validity
     of every line.
     """
-    checkpoint_root(spark)
-    if path_exists(spark, out):
-        raise FileExistsError(f"output {out} already exists")
-    for name, table in ingest_tables(lines).items():
+    _refuse_existing(spark, out)
+    typed = stored(FD.typed_lines(FD.judge_lines(lines)), "typed-lines")
+    for name, table in ingest_tables(typed).items():
         table.write.mode("errorifexists").parquet(f"{out}/{name}")
+    remove_stored(typed)
     return spark.read.parquet(f"{out}/validity")
 
 

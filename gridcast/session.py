@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,15 +57,27 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder below the checkpoint root and read it back.
 
     Later steps read the files instead of repeating the work, and Spark knows
-    the table's true size when it plans joins with it.
+    the table's true size when it plans joins with it.  Give the table to
+    :func:`remove_stored` once no result reads it any more.
     """
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _STORED[table] = path
+    return table
+
+
+def remove_stored(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`stored` returned in this run."""
+    for table in tables:
+        delete_own_path(table.sparkSession, _STORED.pop(table))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -73,6 +86,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def url_path(spark: SparkSession, path: str) -> str:
+    """``path`` as it stands in file URLs: absolute, encoded, without scheme and host."""
+    fs, jpath = _fs(spark, path)
+    return fs.makeQualified(jpath).toUri().getRawPath()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))

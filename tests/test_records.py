@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -139,3 +140,26 @@ def test_command_line_job(spark, tmp_path):
     assert [(r["line_no"], r["reason"]) for r in bad] == [(1, "integer")]
     with pytest.raises(FileExistsError):
         jobs.main(["substations", str(tmp_path / "in"), str(out)])
+
+
+def test_files_of_the_same_name_count_each(spark, tmp_path):
+    for year in (2024, 2025):
+        for folder in (f"{year}/plants", f"plants/{year}"):
+            (tmp_path / "in" / folder).mkdir(parents=True)
+            (tmp_path / "in" / folder / "p 1.csv").write_text(f"p{year},AA,Wind\np0,AA,Solar\n")
+    records = FD.read_records(spark, str(tmp_path / "in"), "plants")
+    assert records.count() == 8
+    found = FD.read_feed_files(spark, str(tmp_path / "in")).select("feed", "file_name").distinct().collect()
+    assert {r["feed"] for r in found} == {"plants"} and len(found) == 4
+    assert FD.read_records(spark, str(tmp_path / "in/*/plants"), "plants").count() == 4
+    assert FD.read_feed_files(spark, str(tmp_path / "in/2024/plants/p 1.csv"), "plants").first()["file_name"] == "p%201.csv"
+    jobs.main(["plants", str(tmp_path / "in"), str(tmp_path / "out")])
+    lines_out = [line.rstrip("\n") for f in sorted((tmp_path / "out" / "summary").glob("part-*")) for line in open(f)]
+    assert lines_out == ["AASolar\t4.0", "AAWind\t4.0"]
+
+
+def test_jobs_leave_no_intermediate_tables(spark, tmp_path):
+    from gridcast.session import checkpoint_root
+    folder = checkpoint_root(spark).removeprefix("file:")
+    jobs.feed_ingest_job(spark, lines(spark, "plants", ["p1,AA,Wind"]), str(tmp_path / "out"))
+    assert not [name for name in os.listdir(folder) if name.startswith("typed-lines")]

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from gridcast.streaming.ingest import run_feed_ingest_stream
+from gridcast.streaming.ingest import earlier_lines, run_feed_ingest_stream
 from gridcast.streaming.monthly import BALANCE_SCHEMA, run_watermarked_stream
 from gridcast.streaming.revisions import ReportStore
 from gridcast.streaming.upsert import MonthlySummaryStore, batch_totals
@@ -49,11 +49,30 @@ def test_redelivered_line_is_typed_once(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 2
 
 
+def test_batches_read_the_history_of_their_own_files_only(spark, tmp_path):
+    lines = [(f"plants/f{i}", 1, "plants", "p1,AA,Wind") for i in range(300)]
+    schema = "file_name STRING, line_no INT, feed STRING, text STRING"
+    spark.createDataFrame(lines, schema).write.parquet(str(tmp_path / "in/delivery=0"))
+    run_feed_ingest_stream(spark, str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "out"))
+    earlier = earlier_lines(spark.createDataFrame(lines[:1], schema), str(tmp_path / "out"), 1)
+    names = {r["file_name"] for r in earlier.collect()}
+    assert "plants/f0" in names and len(names) < 30
+    scan = next(line for line in earlier._jdf.queryExecution().toString().splitlines() if "PartitionFilters" in line)
+    assert "name_part" in scan.split("PartitionFilters")[1].split("]")[0]
+
+
 def test_corrections_rewrite_their_month_only(spark, tmp_path):
     store = ReportStore(spark, str(tmp_path / "store"))
-    store.merge(reports(spark, ((2020, 1, 5), (2020, 1, 6), 10), ((2020, 2, 5), (2020, 2, 6), 1)))
-    before = store._folders()
-    store.merge(reports(spark, ((2020, 1, 5), (2020, 3, 6), 12), ((2020, 1, 5), (2020, 1, 5), 99)))
+    assert store.merge(reports(spark, ((2020, 1, 5), (2020, 1, 6), 10), ((2020, 2, 5), (2020, 2, 6), 1)), "a")
+    before = store._state()["months"]
+    correction = reports(spark, ((2020, 1, 5), (2020, 3, 6), 12), ((2020, 1, 5), (2020, 1, 5), 99))
+    assert [store.merge(correction, "b"), store.merge(correction, "b")] == [True, False]
     rows = sorted((r["observed_at"].month, r["net_generation"], r["versions"]) for r in store.read().collect())
     assert rows == [(1, 12, 3), (2, 1, 1)]
-    assert [m for m, folder in store._folders().items() if before[m] != folder] == ["2020-01-01"]
+    assert [m for m, folder in store._state()["months"].items() if before[m] != folder] == ["2020-01-01"]
+
+
+def test_a_month_takes_few_files(spark, tmp_path):
+    days = reports(spark, *[((2020, 1 + i % 12, 1 + i // 12), (2021, 1, 1), i) for i in range(300)]).repartition(8)
+    ReportStore(spark, str(tmp_path / "store")).merge(days, "a")
+    assert len(list((tmp_path / "store").rglob("month=*/part-*"))) == 12
