@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.session import stored
+from gridcast.session import remove_stored, stored
 
 SKETCH_BITS = 10
 # three standard errors of a sketch with 2**SKETCH_BITS registers
@@ -27,67 +27,95 @@ def _is_long(line: Column, min_words: int) -> Column:
     return F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) >= min_words - 1
 
 
+def _usable_lines(text: Column | str, min_words: int) -> Column:
+    """A text's lines as ``text, line, usable``.
+
+    Short lines also recur by chance, so only those that begin or end a text are usable.
+    """
+    lines = F.split(text, "\n")
+    return F.transform(lines, lambda line, i: F.struct(
+        line.alias("text"), _line_key(line).alias("line"),
+        (_is_long(line, min_words) | ((i == 0) | (i == F.size(lines) - 1)) & (F.trim(line) != "")).alias("usable")))
+
+
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The distinct ``line`` keys in ``line, site`` that occur on ``min_sites`` sites or more."""
-    spread = stored(lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
-                    .where(F.col("sites") >= min_sites * (1 - ERROR)), "line-spread")
+    """The ``line`` keys in ``line, site`` that occur on ``min_sites`` sites or more.
+
+    A null site counts for none; a line that mostly occurs so is left out.
+    """
+    spread = stored(lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
+                                              (2 * F.count("site") > F.count("*")).alias("mostly"))
+                    .where(F.col("mostly") & (F.col("sites") >= min_sites * (1 - ERROR))), "line-spread")
     certain = F.col("sites") > min_sites * (1 + ERROR)
-    exact = (lines.join(spread.where(~certain).select("line"), "line", "left_semi").distinct()
+    exact = (lines.where("site is not null").join(spread.where(~certain).select("line"), "line", "left_semi").distinct()
              .groupBy("line").count().where(F.col("count") >= min_sites))
     return spread.where(certain).select("line").unionByName(exact.select("line"))
 
 
 def _amid_own_text(marked: DataFrame) -> DataFrame:
-    """``line, site`` of the marked lines whose text consists, apart from the line itself, mostly of text of its own.
+    """``line, site`` of the marked lines that stand on a page with text of its own.
 
-    The lines of a copied text stand among each other instead, even where a
-    copy was changed here and there.  Equal texts count for one site.
+    The lines of a copied text stand among each other instead, even where each
+    copy was changed here and there.  Two things tell a page from such a copy.
+    Either its own text is at least as long as the other shared lines; or the
+    page holds just the shared lines that most pages with this line hold, as
+    a template does, while changed copies each lack another line.
     """
     shared = F.aggregate("_lines", F.lit(0), lambda total, line: total + line["chars"])
     own = F.col("chars") - F.col("shared")
-    return (marked.withColumn("shared", shared).select("site", "chars", "shared", F.explode("_lines").alias("_line"))
-            .where((own > 0) & (own >= F.col("shared") - F.col("_line.chars"))).select("_line.line", "site"))
+    pages = (marked.select("site", "chars", shared.alias("shared"), F.xxhash64(F.sort_array("_lines")).alias("lines"),
+                           F.explode("_lines").alias("_line")).where(own > 0))
+    seen = stored(pages.groupBy("_line.line", "lines", "site")
+                  .agg(F.count(F.lit(1)).alias("pages"), F.max(own >= F.col("shared") - F.col("_line.chars")).alias("amid")),
+                  "shared-lines")
+    usual = (seen.groupBy("line", "lines").agg(F.sum("pages").alias("pages")).groupBy("line")
+             .agg(F.max_by("lines", "pages").alias("lines"), (3 * F.max("pages") > 2 * F.sum("pages")).alias("usual")))
+    return seen.join(usual.where("usual"), ["line", "lines"], "left").where("amid or usual").select("line", "site")
 
 
 def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_words: int = 5) -> DataFrame:
     """``docs`` with a ``text`` that lacks the lines found on ``min_sites`` sites (``source``) or more.
 
-    ``removed_lines`` tells how many lines went.  Lines of fewer than
-    ``min_words`` words recur by chance and stay.  Only sites where a line
-    stands amid other text count, so the lines of a text that was itself
-    copied to many sites stay, for a near-duplicate step to judge.  The others
-    go from every document, however much of it they make up.  A null source is
-    one more site.  Null and empty texts stay as they are, all other columns
-    are kept, and repeated rows are treated alike.
+    ``removed_lines`` tells how many lines went.  Only sites where a line
+    stands on a page with other text count, so the lines of a text that was
+    itself copied to many sites stay, for a near-duplicate step to judge.  The
+    others go from every document, however much of it they make up.  Lines of
+    fewer than ``min_words`` words recur by chance: they count and go only
+    where they begin or end a text, and only if that is where they mostly
+    stand.  A null source is one more site.  Null and empty texts stay as they
+    are, all other columns are kept, and repeated rows are treated alike.
     """
     columns = [c for c in docs.columns if c != "removed_lines"]
     site = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    lines = (docs.select(site.alias("site"), F.explode(F.split("text", "\n")).alias("text"))
-             .where(_is_long(F.col("text"), min_words)).select("site", _line_key(F.col("text")).alias("line")))
+    lines = (docs.select(site.alias("site"), F.explode(_usable_lines("text", min_words)).alias("_line"))
+             .select("_line.line", F.when(F.col("_line.usable"), F.col("site")).alias("site")))
     widespread = stored(widespread_lines(lines, min_sites), "widespread-lines")
 
     # only texts that hold such lines are looked up again, each by its own hash
     text_key = F.xxhash64("text", F.length("text"))
-    distinct_lines = F.array_distinct(F.transform(F.split("text", "\n"), F.trim))
-    marked = (docs.select(text_key.alias("text_key"), site.alias("site"), distinct_lines.alias("lines"))
-              .select("text_key", "site", F.length(F.array_join("lines", "")).alias("chars"), F.explode("lines").alias("text"))
-              .where(_is_long(F.col("text"), min_words))
-              .select("text_key", "site", "chars", _line_key(F.col("text")).alias("line"), F.length("text").alias("line_chars"))
+    chars = F.length(F.array_join(F.array_distinct(F.transform(F.split("text", "\n"), F.trim)), ""))
+    usable = F.array_distinct(F.transform(F.filter(_usable_lines("text", min_words), lambda line: line["usable"]), lambda line: F.struct(
+        line["line"].alias("line"), F.length(F.trim(line["text"])).alias("chars"))))
+    marked = (docs.select(text_key.alias("text_key"), site.alias("site"), chars.alias("chars"), F.explode(usable).alias("_line"))
+              .select("text_key", "site", "chars", "_line.line", F.col("_line.chars").alias("line_chars"))
               .join(widespread, "line").groupBy("text_key")
               .agg(F.min("site").alias("site"), F.max("chars").alias("chars"),
                    F.collect_set(F.struct("line", F.col("line_chars").alias("chars"))).alias("_lines")))
     marked = stored(marked, "widespread-texts")
     boilerplate = stored(widespread_lines(_amid_own_text(marked), min_sites), "boilerplate")
-    marked = stored(marked.select("text_key", F.explode("_lines.line").alias("line")).join(boilerplate, "line")
-                    .groupBy("text_key").agg(F.collect_set("line").alias("_lines")), "boilerplate-texts")
+    found = stored(marked.select("text_key", F.explode("_lines.line").alias("line")).join(boilerplate, "line")
+                   .groupBy("text_key").agg(F.collect_set("line").alias("_lines")), "boilerplate-texts")
+    remove_stored(widespread, marked, boilerplate)
     all_lines = F.split("text", "\n")
-    own = F.filter(all_lines, lambda line: ~F.array_contains("_lines", _line_key(line)))
+    own = F.transform(F.filter(_usable_lines("text", min_words), lambda line: ~(line["usable"] & F.array_contains("_lines", line["line"]))),
+                      lambda line: line["text"])
     cut = F.col("_lines").isNotNull()
     # the marked texts grow with the corpus, so they are never broadcast, however few they are
     return (docs.withColumn("_key", text_key)
-            .join(marked.withColumnRenamed("text_key", "_key").hint("merge"), "_key", "left")
-            .withColumn("removed_lines", F.when(cut, F.size(all_lines) - F.size(own)).otherwise(0))
-            .withColumn("text", F.when(cut, F.array_join(own, "\n")).otherwise(F.col("text")))
+            .join(found.withColumnRenamed("text_key", "_key").hint("merge"), "_key", "left")
+            .withColumn("_own", F.when(cut, own))
+            .withColumn("removed_lines", F.when(cut, F.size(all_lines) - F.size("_own")).otherwise(0))
+            .withColumn("text", F.when(cut, F.array_join("_own", "\n")).otherwise(F.col("text")))
             .select(*columns, "removed_lines"))
 
 

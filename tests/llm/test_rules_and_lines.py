@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
@@ -43,10 +43,48 @@ def test_urls_match_a_scan_of_all_rules(spark):
         UrlRules([("allow", "no-slash")])
 
 
+def plain_removal(docs, min_sites=10, min_words=5):
+    """``text, removed lines`` of each document by the rule for shared lines, worked out text by text."""
+    def usable(text):
+        lines = [line.strip(" ") for line in (text or "").split("\n")]
+        return [bool(x) and (len(x.split(" ")) >= min_words or i in (0, len(lines) - 1)) for i, x in enumerate(lines)], lines
+
+    sites, used, total = defaultdict(set), Counter(), Counter()
+    for _, text, site in docs:
+        for good, line in zip(*usable(text), strict=True):
+            total[line] += 1
+            if good:
+                used[line] += 1
+                sites[line].add(site or "")
+    spread = {x for x in sites if len(sites[x]) >= min_sites and 2 * used[x] > total[x]}
+    pages = {}
+    for _, text, site in docs:
+        good, lines = usable(text)
+        held = frozenset(x for ok, x in zip(good, lines, strict=True) if ok and x in spread)
+        if held:
+            before = pages.get(text, (site or "",))[0]
+            pages[text] = min(before, site or ""), held, sum(map(len, set(lines))) - sum(map(len, held))
+    found = defaultdict(set)
+    for line in spread:
+        around = [p for p in pages.values() if line in p[1] and p[2] > 0]
+        usual = Counter(held for _, held, _ in around)
+        for site, held, own in around:
+            if own >= sum(map(len, held)) - len(line) or 3 * usual[held] > 2 * len(around):
+                found[line].add(site)
+    gone = {line for line, on in found.items() if len(on) >= min_sites}
+    result = {}
+    for number, text, _ in docs:
+        good, lines = usable(text)
+        own = [raw for raw, ok, x in zip((text or "").split("\n"), good, lines, strict=True) if not (ok and x in gone)]
+        result[number] = ("\n".join(own), len(lines) - len(own)) if len(own) < len(lines) else (text, 0)
+    return result
+
+
 def test_lines_on_many_sites_go(spark):
-    """Made-up pages around shared lines, copied texts, and lines just below and at the threshold."""
+    """Made-up pages around shared lines, templates, copied texts, and lines just below and at the threshold."""
     rng = random.Random(6)
     sites = [f"s{i}" for i in range(40)] + [None]
+    template = [f"entry {k} of a menu that every page of these sites shows" for k in range(6)]
     docs = []
     for number in range(600):
         own = [" ".join(f"u{rng.randint(0, 10**9)}" for _ in range(12)) for _ in range(3)]
@@ -57,22 +95,21 @@ def test_lines_on_many_sites_go(spark):
             own.append("nine sites hold this one line")
         if site in sites[9:19]:
             own.append(" ten sites hold this one line ")
-        docs.append((number, "\n".join([*own, "", "short line"]), site))
-    copied = "\n".join(f"line {k} of a text that was copied everywhere" for k in range(5))
-    docs += [(1000 + i, copied, s) for i, s in enumerate(sites)] + [(2000, None, "s1"), (2001, "", "s1"), (2002, "\n\n", None)]
-    seen = defaultdict(set)
-    for _, text, site in docs:
-        for line in (text or "").split("\n"):
-            if len(line.strip(" ").split(" ")) >= 5:
-                seen[line.strip(" ")].add(site or "")
-    shared = {line for line, found in seen.items() if len(found) >= 10}
-    assert "nine sites hold this one line" not in shared and "ten sites hold this one line" in shared
-    want = {}
-    for number, text, _ in docs:
-        lines = (text or "").split("\n")
-        own = [line for line in lines if line.strip(" ") not in shared]
-        cut = len("\n".join(own)) >= 0.5 * len(text or "") and len(own) < len(lines)
-        want[number] = ("\n".join(own), len(lines) - len(own)) if cut else (text, 0)
+        if number % 3 == 0:
+            own.append("All rights reserved.")
+        if number % 5 == 0:
+            own.insert(rng.randint(1, 2), "by chance")
+        docs.append((number, "\n".join([*own, ""] if number % 7 == 0 else own), site))
+    copied = [f"line {k} of a text that was copied everywhere" for k in range(5)]
+    for i, site in enumerate(sites):
+        docs += [(1000 + i, "\n".join(copied), site), (1100 + i, "\n".join([*template[:3], f"own text of page {i}", *template[3:]]), site)]
+        docs.append((1200 + i, "\n".join([*copied[:i % 5], f"changed here {i} and there", *copied[i % 5 + 1:]]), site))
+    docs += [(2001, "", "s1"), (2000, None, "s1"), (2002, "\n\n", None)]
+    want = plain_removal(docs)
+    assert want[1101] == ("own text of page 1", 6) and want[1001][1] == want[1201][1] == 0
+    assert any(removed and "All rights reserved." in docs[n][1] and "All rights reserved." not in text
+               for n, (text, removed) in want.items() if n < 600)
+    assert not any("by chance" in docs[n][1] and "by chance" not in want[n][0] for n in range(600))
     table = spark.createDataFrame([(*d, 7) for d in docs], "doc_id long, text string, source string, line int")
     found = without_boilerplate(table)
     assert found.columns == [*table.columns, "removed_lines"]
@@ -80,6 +117,12 @@ def test_lines_on_many_sites_go(spark):
     assert without_boilerplate(table.limit(0)).count() == 0
 
 
+def test_removed_lines_of_a_table_match_the_plain_rule(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "source")
+    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in without_boilerplate(docs, min_sites=8).collect()}
+    assert found == plain_removal([tuple(r) for r in docs.collect()], min_sites=8)
+
+
 def test_shared_lines_go_from_short_pages_but_copied_texts_stay(spark):
     """Made-up pages that consist mostly of a shared passage, and a text copied with a changed line on each site."""
     rng = random.Random(9)
