@@ -23,6 +23,10 @@ from gridcast.session import ship_package
 # Word positions that each mask keeps.  The last two leave a hit in any passage of
 # eleven words or more with a fifth of its words replaced; the first serves shorter ones.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 7, 8))
+# Passages of less than eight words may lack one.  Whichever it is, one of these masks finds four of the others.
+SHORT_PASSAGE = 7
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+LEAST_WORDS = 5
 FILTER_BITS = 22
 
 
@@ -32,11 +36,11 @@ def word_hashes(words: list[str]) -> list[bytes]:
     return [xxhash.xxh64_digest(w) if w else b"" for w in plain]
 
 
-def seeds_of(words: np.ndarray) -> Iterator[np.ndarray]:
+def seeds_of(words: np.ndarray, masks: tuple[tuple[int, ...], ...]) -> Iterator[np.ndarray]:
     """For each mask, the hash of the seed that begins at each word."""
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         count = max(0, len(words) - mask[-1])
-        value = np.full(count, number, np.uint64)
+        value = np.full(count, sum(1 << place for place in mask), np.uint64)
         for place in mask:
             value = (value ^ words[place:place + count]) * np.uint64(0x9E3779B97F4A7C15)
         yield value
@@ -53,11 +57,13 @@ class PassageIndex:
         self.words = np.concatenate([np.zeros(0, np.uint64), *found])
         seeds, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for owner, words in enumerate(found):
-            for values in seeds_of(words):
+            for values in seeds_of(words, SHORT_MASKS if len(words) <= SHORT_PASSAGE else MASKS):
                 seeds.append(values)
                 owners.append(np.full(len(values), owner))
                 places.append(np.arange(len(values)))
         seeds = np.concatenate(seeds)
+        short = self.sizes <= SHORT_PASSAGE
+        self.masks = (MASKS if not short.all() else ()) + (SHORT_MASKS if short.any() else ())
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.owners, self.places = seeds[order], np.concatenate(owners)[order], np.concatenate(places)[order]
         self.present = np.zeros(1 << FILTER_BITS, bool)
@@ -66,7 +72,7 @@ class PassageIndex:
     def _candidates(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Passages and the word at which each would begin, once for all of its seeds."""
         starts, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for values in seeds_of(words):
+        for values in seeds_of(words, self.masks):
             at = np.flatnonzero(self.present[values >> np.uint64(64 - FILTER_BITS)])
             low, high = (np.searchsorted(self.seeds, values[at], side) for side in ("left", "right"))
             times = high - low
@@ -136,7 +142,7 @@ def passage_indexes(benchmark: DataFrame, block_words: int = 500_000) -> Iterato
     words = 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").dropna().toLocalIterator():
         size = sum(map(bool, word_hashes(row["text"].split())))
-        if size < len(MASKS[0]):
+        if size < LEAST_WORDS:
             continue
         if block and words + size > block_words:
             yield spark.sparkContext.broadcast(PassageIndex(block))

@@ -236,7 +236,8 @@ def _count_links(members: DataFrame, cosine: float) -> DataFrame:
             near &= block[:, None] != block[None, :]
         return pd.DataFrame({"vec_id": group["vec_id"], "links": near @ copies})
 
-    return (dealt.groupBy("root", "low", "high").applyInPandas(count, "vec_id long, links long")
+    # the join left the vectors parted by root alone, which would bring all blocks of a component into one task
+    return (dealt.repartition("root", "low", "high").groupBy("root", "low", "high").applyInPandas(count, "vec_id long, links long")
             .groupBy("vec_id").agg(F.sum("links").alias("links")))
 
 

@@ -9,6 +9,8 @@ pseudonyms, so documents stay linked, and who lacks the key can't go back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ VALUE = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD))
 FIRST_DAY = "1900-01-01"
 # days from 1900 to 2099, as the product of two sizes
 DAYS = (17, 4297)
+# How many days after the 12th lie before each month of a common year; there are 221 of them.
+LATE_DAYS = (0, 19, 35, 54, 72, 91, 109, 128, 147, 165, 184, 202)
 
 
 def _part(value: Column, size: Column, shown: Column) -> Column:
@@ -131,18 +135,44 @@ def _social(found: Column, key: str) -> Column:
     return F.when(valid, text[0]).otherwise(found)
 
 
+def _any_day(day: Column, key: str) -> Column:
+    """Another day from 1900 to 2099."""
+    number = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
+    renewed = _numbers([F.floor(number / DAYS[1]), number % DAYS[1]], list(DAYS), "date", key)
+    return F.transform(F.array(renewed), lambda p: F.date_add(
+        F.lit(FIRST_DAY).cast("date"), (p[0]["value"] * DAYS[1] + p[1]["value"]).cast("int")))[0]
+
+
+def _late_day(day: Column, key: str) -> Column:
+    """Another day after the 12th of its month, from 1900 to 2099; a leap day becomes another leap day."""
+    leap = _numbers([F.floor((F.year(day) - 1904) / 28), F.floor((F.year(day) - 1904) / 4) % 7], [7, 7], "leap day", key)
+    leap_day = F.transform(F.array(leap), lambda p: F.make_date(
+        (1904 + 28 * p[0]["value"] + 4 * p[1]["value"]).cast("int"), F.lit(2), F.lit(29)))[0]
+    before = F.array(*map(F.lit, LATE_DAYS))
+    renewed = _numbers([F.year(day) - 1900, before[F.month(day) - 1] + F.day(day) - 13], [200, 221], "late day", key)
+
+    def build(p: Column) -> Column:
+        month = F.size(F.filter(before, lambda n: n <= p[1]["value"]))
+        return F.make_date((1900 + p[0]["value"]).cast("int"), month, (p[1]["value"] - before[month - 1] + 13).cast("int"))
+
+    return F.when((F.month(day) == 2) & (F.day(day) == 29), leap_day).otherwise(F.transform(F.array(renewed), build)[0])
+
+
 def _date(found: Column, key: str) -> Column:
-    """Another date in the first format that reads this one as a day from 1900 to 2099."""
+    """Another date in the first format that reads this one as a day from 1900 to 2099.
+
+    A date with slashes is read month first where that is possible.  One that
+    can only be read day first becomes another such date, so that no two
+    dates share a pseudonym.
+    """
     out = found
     for shape, style in (("^\\d+\\.", "d.M.yyyy"), ("/", "d/M/yyyy"), ("/", "M/d/yyyy"), ("^\\d{4}-", "yyyy-MM-dd")):
-        day = F.datediff(F.try_to_timestamp(found, F.lit(style)), F.lit(FIRST_DAY).cast("date"))
-        renewed = _numbers([F.floor(day / DAYS[1]), day % DAYS[1]], list(DAYS), "date", key)
-        moved = F.transform(F.array(renewed), lambda p: F.date_add(
-            F.lit(FIRST_DAY).cast("date"), (p[0]["value"] * DAYS[1] + p[1]["value"]).cast("int")))[0]
+        day = F.try_to_timestamp(found, F.lit(style)).cast("date")
+        moved = (_late_day if style == "d/M/yyyy" else _any_day)(day, key)
         wide = found.rlike(r"^\d\d[./]\d\d[./]")  # days and months of two digits stay so
         text = F.when(wide, F.date_format(moved, style.replace("d", "dd").replace("M", "MM") if "-" not in style else style)
                       ).otherwise(F.date_format(moved, style))
-        out = F.when(found.rlike(shape) & day.between(0, DAYS[0] * DAYS[1] - 1), text).otherwise(out)
+        out = F.when(found.rlike(shape) & F.year(day).between(1900, 2099), text).otherwise(out)
     return out
 
 
@@ -188,7 +218,15 @@ def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
                        F.when(has, changed).otherwise(0).alias("replaced"))
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret from the setting ``spark.gridcast.pseudonym.key`` or the variable ``GRIDCAST_PSEUDONYM_KEY``."""
+    key = spark.conf.get("spark.gridcast.pseudonym.key", None) or os.environ.get("GRIDCAST_PSEUDONYM_KEY")
+    if not key:
+        raise RuntimeError("set spark.gridcast.pseudonym.key to a secret; pseudonyms can be undone with it")
+    return key
+
+
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``documents`` with pseudonyms, keyed by the setting ``spark.gridcast.pseudonym.key``."""
-    key = spark.conf.get("spark.gridcast.pseudonym.key", "trial key")
-    return pseudonymized(spark.read.parquet(f"{data_dir}/documents.parquet"), key).select("doc_id", "replaced", "text")
+    """``documents`` with pseudonyms under the key of :func:`pseudonym_key`."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return pseudonymized(docs, pseudonym_key(spark)).select("doc_id", "replaced", "text")

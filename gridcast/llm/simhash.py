@@ -24,6 +24,7 @@ from gridcast.session import ship_package, stored
 
 SEED = 42
 SEGMENTS = 32
+BLOCK_SHINGLES = 50_000
 LOW_BITS = 0x5555555555555555  # the lower bit of every segment
 
 
@@ -36,20 +37,21 @@ def fingerprint_of(text: str, shingle_words: int) -> int:
     words = text.encode().lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    digest = xxhash.xxh64_digest
-    if len(words) <= shingle_words:
-        hashes = [digest(joined, SEED)]
-    else:
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+    size = min(shingle_words, len(words))
+    count = len(words) - size + 1
+    votes = np.zeros(64, np.int64)
+    # in blocks, so that a very long text needs no more memory than its words
+    for first in range(0, count, BLOCK_SHINGLES):
+        part = words[first:first + BLOCK_SHINGLES + size - 1]
+        joined = b" ".join(part)
+        lengths = np.fromiter(map(len, part), np.int64, len(part))
         ends = np.cumsum(lengths + 1) - 1
-        starts = (ends - lengths)[:len(words) - shingle_words + 1]
-        hashes = [digest(joined[a:b], SEED)
-                  for a, b in zip(starts.tolist(), ends[shingle_words - 1:].tolist(), strict=True)]
-    bits = np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8)).reshape(-1, 64)
-    # sums of 255 rows fit into a byte, which keeps the addition vectorised
-    votes = np.add.reduceat(bits, np.arange(0, len(bits), 255), axis=0, dtype=np.uint8).sum(axis=0, dtype=np.int64)
-    return int.from_bytes(np.packbits(2 * votes > len(bits)).tobytes(), "big", signed=True)
+        starts = (ends - lengths)[:len(part) - size + 1]
+        hashes = [xxhash.xxh64_digest(joined[a:b], SEED) for a, b in zip(starts.tolist(), ends[size - 1:].tolist(), strict=True)]
+        bits = np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8)).reshape(-1, 64)
+        # sums of 255 rows fit into a byte, which keeps the addition vectorised
+        votes += np.add.reduceat(bits, np.arange(0, len(bits), 255), axis=0, dtype=np.uint8).sum(axis=0, dtype=np.int64)
+    return int.from_bytes(np.packbits(2 * votes > count).tobytes(), "big", signed=True)
 
 
 def simhash(text: Column, shingle_words: int) -> Column:

@@ -44,3 +44,18 @@ def test_a_large_benchmark_comes_in_blocks(spark):
     items = spark.createDataFrame([(i, " ".join(f"a{i}b{k}" for k in range(20))) for i in range(30)], "item_id long, text string")
     blocks = [b.value for b in passage_indexes(items, block_words=100)]
     assert len(blocks) == 6 and sorted(i for b in blocks for i in b.ids) == list(range(30))
+
+
+def test_no_changed_passage_is_missed_at_any_position(spark):
+    """Made-up passages of 5 to 14 words, each with every choice of up to a fifth of its words replaced."""
+    from itertools import combinations
+    passages = {n: [f"p{n}w{k}" for k in range(n)] for n in range(5, 15)}
+    docs, want = [], set()
+    for n, words in passages.items():
+        for changed in (c for k in range(n // 5 + 1) for c in combinations(range(n), k)):
+            want.add((len(docs), n))
+            docs.append((len(docs), " ".join(["before", *["new" if i in changed else w for i, w in enumerate(words)], "after it"])))
+        docs.append((len(docs), " ".join(["new" if i <= n // 5 else w for i, w in enumerate(words)])))
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame([(n, " ".join(w)) for n, w in passages.items()], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want

@@ -10,7 +10,7 @@ from datetime import date
 import pytest
 
 from gridcast.llm.boilerplate import without_boilerplate
-from gridcast.llm.pseudonyms import pseudonymized
+from gridcast.llm.pseudonyms import pseudonym_key, pseudonymized
 from gridcast.llm.url_rules import CRAWL_RULES, UrlRules, judge_urls
 
 
@@ -176,3 +176,22 @@ def test_no_two_values_share_a_pseudonym(spark):
     assert found.select("text").distinct().count() == 73049
     octets = spark.sql("select id as doc_id, concat('10.0.', id div 256, '.', id % 256) as text from range(20000)")
     assert pseudonymized(octets, "k").select("text").distinct().count() == 20000
+
+
+@pytest.mark.parametrize("first,second", [("MM", "dd"), ("M", "d")])
+def test_slashed_dates_map_one_to_one(spark, first, second):
+    """Every day of two centuries, month first, and once more day first where only that reading is possible."""
+    days = spark.sql("select date_add(date'1900-01-01', cast(id as int)) as day from range(73049)")
+    texts = (days.selectExpr(f"date_format(day, '{first}/{second}/yyyy') as text")
+             .unionByName(days.where("day(day) > 12").selectExpr(f"date_format(day, '{second}/{first}/yyyy') as text")))
+    found = pseudonymized(texts, "k").selectExpr("text", "cast(split(text, '/')[0] as int) as a", "cast(split(text, '/')[1] as int) as b")
+    assert texts.count() == 73049 + 44249 == found.select("text").distinct().count()
+    assert found.where("a > 12").count() == 44249 and found.where("greatest(a, b) > 31 or least(a, b) > 12").count() == 0
+
+
+def test_pseudonyms_need_a_key(spark, monkeypatch):
+    monkeypatch.delenv("GRIDCAST_PSEUDONYM_KEY", raising=False)
+    with pytest.raises(RuntimeError, match="secret"):
+        pseudonym_key(spark)
+    monkeypatch.setenv("GRIDCAST_PSEUDONYM_KEY", "made up for this test")
+    assert pseudonym_key(spark) == "made up for this test"

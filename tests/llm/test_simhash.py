@@ -40,7 +40,8 @@ def odd_texts():
     rng = random.Random(5)
     base = [" ".join(rng.choice("sun grid wind Ohm VOLT ampère 電力 x").__str__() + str(rng.randint(0, 40))
                      for _ in range(rng.randint(1, 120))) for _ in range(25)]
-    texts = [None, "", " \t\n", "one", "One", "one two", "a\x0bb\x1cc d", "É É É", "long " * 5000]
+    texts = [None, "", " \t\n", "one", "One", "one two", "a\x0bb\x1cc d", "É É É", "long " * 5000,
+             " ".join(f"w{i % 7919}" for i in range(120_001))]
     for text in base:
         words = text.split(" ")
         texts += [text, text, text.upper(), text.replace(" ", "\n\n")]
