@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.session import stored
+from gridcast.session import remove_stored, stored
 
 
 def _fingerprint(links: DataFrame) -> tuple:
@@ -39,10 +39,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
                  .select(F.col("root").alias("node"), F.least("low", "node").alias("root")).distinct())
         large = stored(large, "links")
         small = large.join(_lowest(large), "node")
-        pairs = (small.select("node", F.col("low").alias("root"))
-                 .unionByName(small.where("root > low").select(F.col("root").alias("node"), F.col("low").alias("root")))
-                 .distinct())
-        pairs = stored(pairs, "links")
+        smaller = (small.select("node", F.col("low").alias("root"))
+                   .unionByName(small.where("root > low").select(F.col("root").alias("node"), F.col("low").alias("root")))
+                   .distinct())
+        smaller = stored(smaller, "links")
+        remove_stored(pairs, large)
+        pairs = smaller
         after = _fingerprint(pairs)
         if after == before:
             break

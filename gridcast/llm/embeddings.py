@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import connected_components
-from gridcast.session import ship_package, stored
+from gridcast.session import remove_stored, ship_package, stored
 
 KEY_BITS = 62
 BLOCK = 512
@@ -258,13 +258,14 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, window: int
     distinct = stored(rows.where("vector is not null and vec_id is not null").groupBy("content")
                       .agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"),
                            F.any_value("vector").alias("vector")), "vectors")
-    roots = connected_components(_links(distinct, cosine, window, recall, seed), "a", "b")
-    roots = stored(roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct()), "vector-roots")
+    stars = connected_components(_links(distinct, cosine, window, recall, seed), "a", "b")
+    roots = stored(stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct()), "vector-roots")
     members = distinct.join(roots, distinct.vec_id == roots.node).select("root", "vec_id", "copies", "vector")
     classes = stored(distinct.join(roots, distinct.vec_id == roots.node, "left")
                      .join(_count_links(members, cosine), "vec_id", "left")
                      .select("content", F.coalesce("root", "vec_id").alias("root"),
                              (F.coalesce("links", "copies") - 1).alias("n_links")), "vector-classes")
+    remove_stored(distinct, stars, roots)
     return (rows.select("vec_id", "content").join(classes, "content", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("root", "vec_id").alias("component_id"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ UNKNOWN = "und"
 NGRAM_SIZES = (2, 3, 4)
 HASH_BITS = 18
 MARK = 1  # stands for either end of a word among its characters
+FAMILIAR_WORDS = 5  # keep a single odd name from making a short text look foreign
 
 
 def letters_of(word: str) -> str:
@@ -104,27 +106,37 @@ class LanguageModel:
     start: np.ndarray
     change: np.ndarray
 
+    @cached_property
+    def known(self) -> np.ndarray:
+        """Which n-grams occur in the labelled texts: no other one ever got a weight."""
+        return self.ngrams.any(axis=1)
+
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Exponentiated scores of letter-only words, each word's best at 1."""
+        """Exponentiated scores of letter-only words, each word's best at 1.
+
+        A last column has the share of each word's n-grams that the labelled texts contain.
+        """
         features, firsts = ngram_features(words)
         scores = np.add.reduceat(self.ngrams[features], firsts, axis=0)
         member = np.array([self.lexicon.get(w, -1) for w in words])
         scores[member >= 0] += self.listed[member[member >= 0]]
         # a floor keeps one odd word from ruling out a language for good
-        return np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -12)).astype(np.float32)
+        scores = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -12))
+        known = np.add.reduceat(self.known[features], firsts, dtype=np.float32) / np.diff(np.r_[firsts, len(features)])
+        return np.column_stack([scores, known]).astype(np.float32)
 
     def label_words(self, text: str) -> list[tuple[str, str, float]]:
         """Each word of a code-switched text with its language and that label's probability."""
         words = [w for w in text.split() if letters_of(w)]
         if not words:
             return []
-        found = probabilities(*forward_backward(self.word_scores([letters_of(w) for w in words]),
+        found = probabilities(*forward_backward(self.word_scores([letters_of(w) for w in words])[:, :-1],
                                                 np.array([len(words)]), np.exp(self.start), np.exp(self.change)))
         return [(w, self.labels[p.argmax()], float(p.max())) for w, p in zip(words, found, strict=True)]
 
 
-def train(texts: list[str], languages: list[str], rounds: int = 30, run_words: int = 12, seed: int = 7) -> LanguageModel:
-    """Fit the field to labelled texts by its likelihood, with Adam steps over all of them.
+def train(texts: list[str], languages: list[str], rounds: int = 30, run_words: int = 12, seed: int = 7) -> LanguageModel | None:
+    """Fit the field to labelled texts by its likelihood, with Adam steps over all of them; None if they have no word.
 
     Texts with one language each don't show how languages alternate, so runs
     of ``run_words`` words are shuffled and joined into sequences that switch.
@@ -143,7 +155,7 @@ def train(texts: list[str], languages: list[str], rounds: int = 30, run_words: i
                 runs.append(run)
                 truth.append(number[language])
     if not runs:
-        raise ValueError("no labelled text has a word")
+        return None
     totals: Counter = Counter()
     for (word, _), n in counts.items():
         totals[word] += n
@@ -190,11 +202,12 @@ def train(texts: list[str], languages: list[str], rounds: int = 30, run_words: i
                          start.astype(np.float32), change.astype(np.float32))
 
 
-def fit_language_model(labelled: DataFrame, texts_per_language: int = 250, seed: int = 7) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, texts_per_language: int = 250, seed: int = 7) -> LanguageModel | None:
     """Train on a random sample of ``text, lang`` rows, of about ``texts_per_language`` whole texts for each language.
 
     The sample is the only part of the corpus that reaches the driver.  Rows
-    without a text or a language are left out.
+    without a text or a language are left out.  Without a labelled word there
+    is no model.
     """
     labelled = labelled.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -204,13 +217,17 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 250, seed:
 
 
 def predict_language(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
-    """Each text's ``lang_pred`` and ``score``, the mean probability of that language over the text's words.
+    """Each text's ``lang_pred``, ``score`` and ``familiarity``.
 
-    A null, or a text without a letter, is ``und`` with score 0.
+    ``score`` is the mean probability of the language over the text's words.
+    ``familiarity`` is near 1 for a text in any mixture of the learned
+    languages, and less for others: the mean share of known n-grams over its
+    words and a few familiar ones.  A null, or a text without a letter, is
+    ``und`` with 0 for both.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang_pred:string, score:double>")
+    @F.arrow_udf("struct<lang_pred:string, score:double, familiarity:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
 
@@ -222,35 +239,43 @@ def predict_language(text: Column, model: LanguageModel, spark: SparkSession) ->
         # the cache refers to its model, so no other model can have the same id meanwhile
         known = held_by_worker(("languages", id(model)), lambda: WordCache(score, limit=150_000))
         start, change = np.exp(model.start), np.exp(model.change)
-        width = 4 * len(model.labels)
+        width = 4 * len(model.labels) + 4
         for texts in batches:
-            best, scores = [], []
+            best, scores, familiar = [], [], []
             for part in in_slices(texts):
                 found = [b"".join(words) for words in known.look_up([t.split() for t in part])]
                 lengths = np.array([len(f) // width for f in found])
                 order = np.argsort(-lengths, kind="stable")
                 order = order[lengths[order] > 0]
-                means = np.zeros((len(part), len(model.labels)))
+                means, known_share = np.zeros((len(part), len(model.labels))), np.zeros(len(part))
                 if len(order):
-                    table = np.frombuffer(b"".join([found[i] for i in order]), np.float32).reshape(-1, len(model.labels))
-                    likely = probabilities(*forward_backward(table, lengths[order], start, change))
+                    table = np.frombuffer(b"".join([found[i] for i in order]), np.float32).reshape(-1, len(model.labels) + 1)
+                    likely = probabilities(*forward_backward(table[:, :-1], lengths[order], start, change))
                     firsts = np.cumsum(lengths[order]) - lengths[order]
                     means[order] = np.add.reduceat(likely, firsts, axis=0, dtype=np.float64) / lengths[order][:, None]
+                    sums = np.add.reduceat(table[:, -1], firsts, dtype=np.float64)
+                    known_share[order] = (sums + FAMILIAR_WORDS) / (lengths[order] + FAMILIAR_WORDS)
                 best += [model.labels[k] if n else UNKNOWN for k, n in zip(means.argmax(axis=1), lengths, strict=True)]
                 scores.append(np.clip(means.max(axis=1), 0, 1))
-            yield pa.StructArray.from_arrays([pa.array(best, pa.string()),
-                                              pa.array(np.concatenate([np.zeros(0), *scores]))],
-                                             names=["lang_pred", "score"])
+                familiar.append(np.clip(known_share, 0, 1))
+            yield pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores])),
+                                              pa.array(np.concatenate([np.zeros(0), *familiar]))],
+                                             names=["lang_pred", "score", "familiarity"])
 
     return predict.asNondeterministic()(text)
 
 
-def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, which replace columns of those names."""
+def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """``docs`` with the columns of :func:`predict_language`, which replace those of the same names.
+
+    Without a model every text is ``und``.
+    """
     ship_package(docs.sparkSession)
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "familiarity")]
+    if model is None:
+        return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("familiarity"))
     return (docs.select(*kept, predict_language(F.col("text"), model, docs.sparkSession).alias("_language"))
-            .select(*kept, "_language.lang_pred", "_language.score"))
+            .select(*kept, "_language.*"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.words import WordCache, held_by_worker, in_slices
-from gridcast.session import ship_package, stored
+from gridcast.session import remove_stored, ship_package, stored
 
 SHARDS = 8
 BITMAP_BITS = 27
@@ -147,7 +147,9 @@ def frequent_phrases(docs: DataFrame, support: int, max_words: int) -> DataFrame
     pairs = stored(_mine_shards(texts, range(2, 3), 1, _bitmap(words.where("phrase is not null")), support), "shard-phrases")
     longer = _mine_shards(texts, range(3, max_words + 1), 2, _bitmap(pairs), support)
     phrases = _count_phrases(texts, range(2, max_words + 1), _bitmap(pairs.unionByName(longer)))
-    return words.select("lang", "phrase", "n").unionByName(stored(phrases.where(F.col("n") >= support), "frequent-phrases"))
+    phrases = stored(phrases.where(F.col("n") >= support), "frequent-phrases")
+    remove_stored(pairs)
+    return words.select("lang", "phrase", "n").unionByName(phrases)
 
 
 def _part(words: Column, first: Column | int, count: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import connected_components
-from gridcast.session import ship_package, stored
+from gridcast.session import remove_stored, ship_package, stored
 
 SEED = 42
 SEGMENTS = 32
@@ -129,6 +129,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     roots = connected_components(near_fingerprints(distinct, max_distance), "a", "b")
     groups = stored(distinct.join(roots, "node", "left")
                     .select("fingerprint", F.coalesce("root", "node").alias("component_id")), "simhash-groups")
+    remove_stored(distinct, roots)
     return (prints.join(groups, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 

@@ -82,3 +82,27 @@ def test_training_from_a_table(spark):
     model = fit_language_model(docs, texts_per_language=15)
     found = docs.select("lang", predict_language(docs["text"], model, spark).alias("p")).dropna(subset=["lang"]).collect()
     assert sum(r["p"]["lang_pred"] == r["lang"] for r in found) >= 58
+
+
+def test_texts_in_other_languages_are_unfamiliar(spark, model):
+    rng = random.Random(9)
+    known = [sentence(rng, la, n) for la in SYLLABLES for n in (3, 40)] + [" ".join(sentence(rng, la, 9) for la in SYLLABLES)]
+    foreign = ["zygo fjord waqf pyx", "これは日本語の文章です", "Это предложение на русском языке"]
+    docs = spark.createDataFrame([(t, t in known) for t in known + foreign], "text string, known boolean")
+    for row in with_language(docs, model).collect():
+        assert (row["familiarity"] >= 0.94) == row["known"], row["text"]
+
+
+def test_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(None, "aa"), ("12", "aa"), ("kalo", None)], "text string, lang string")
+    model = fit_language_model(docs)
+    assert model is None
+    assert {(r["lang_pred"], r["score"]) for r in with_language(docs, model).collect()} == {("und", 0.0)}
+
+
+def test_held_out_documents_are_told_right(spark, data_root):
+    from gridcast.llm.languages import document_languages
+    folder = f"{data_root}/sf0.01"
+    truth = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{folder}/documents.parquet").dropna(subset=["lang", "text"]).collect()}
+    found = [r for r in document_languages(spark, folder).collect() if r["held_out"] and r["doc_id"] in truth]
+    assert len(found) > 100 and sum(r["lang_pred"] == truth[r["doc_id"]] for r in found) >= 0.97 * len(found)

@@ -113,3 +113,20 @@ def test_documents_round_trip(docs, folder):
         assert row["ids"] == ids and row["ends"][-1] == len(text.encode())
         assert hashlib.sha256(row["decoded"].encode()).digest() == hashlib.sha256(library.decode(ids).encode()).digest()
     assert encode_documents(docs.limit(0), path).count() == 0
+
+
+def test_a_filter_on_documents_skips_most_of_the_files(spark, folder):
+    """Every second number is a document, so that an odd one within the range is ruled out by the Bloom filter alone."""
+    docs = spark.range(20_000).selectExpr("2 * id as doc_id", "concat('word ', id) as text").coalesce(1)
+    out = fresh_dir(spark, "token-files-test")
+    write_token_files(docs, f"{folder}/byte_bpe_50k.json", out, end_id=2)
+
+    def rows_read(doc_id):
+        found = read_token_files(spark, out).where(f"doc_id = {doc_id}").select("doc_id", "n_tokens")
+        plan = found._jdf.queryExecution().executedPlan()
+        count = len(plan.executeCollectPublic())
+        return count, plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    count, read = rows_read(20_000)
+    assert count == 1 and read <= 2000
+    assert rows_read(20_001) == (0, 0)
