@@ -15,21 +15,28 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.boilerplate import without_boilerplate
 from gridcast.llm.decontamination import without_leaks
-from gridcast.llm.languages import UNKNOWN, fit_language_model, with_language
+from gridcast.llm.languages import UNKNOWN, fit_language_model, predict_language
 from gridcast.llm.pieces import encode_documents
 from gridcast.llm.simhash import near_duplicates
-from gridcast.session import stored
+from gridcast.session import remove_stored, ship_package, stored
 
-# a text in which no language reaches this mean probability is in none of the learned ones
-LEAST_LANGUAGE_SCORE = 0.3
+# a text whose n-grams are less familiar than this is in none of the learned languages
+LEAST_FAMILIARITY = 0.94
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in no known language; label those that came without one."""
-    columns = docs.columns
+    """Drop documents that are in no known language; label those that came without one.
+
+    Texts that mix known languages stay.  If no document has both a text and a
+    language to learn from, there is nothing to judge by, and all stay.
+    """
     model = fit_language_model(docs)
-    found = with_language(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*columns)
+    if model is None:
+        return docs
+    ship_package(spark)
+    found = docs.select("*", predict_language(F.col("text"), model, spark).alias("_found"))
+    return (found.where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.familiarity") >= LEAST_FAMILIARITY))
+            .withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,10 +48,13 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates.
+
+    Rows that share a ``doc_id`` go only if all of their texts are surplus.
+    """
     groups = near_duplicates(docs, shingle_words=3, max_distance=3)
     # the surplus grows with the corpus, so it is never broadcast, however small it is
-    surplus = groups.where("doc_id > component_id").select("doc_id").hint("merge")
+    surplus = groups.groupBy("doc_id").agg(F.max("component_id").alias("first")).where("doc_id > first").hint("merge")
     return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -70,6 +80,9 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    before = []
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        remove_stored(*before)
+        before = [docs]
     return docs
