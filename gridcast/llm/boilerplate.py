@@ -27,15 +27,18 @@ def _is_long(line: Column, min_words: int) -> Column:
     return F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) >= min_words - 1
 
 
-def _usable_lines(text: Column | str, min_words: int) -> Column:
-    """A text's lines as ``text, line, usable``.
+def _is_usable(line: Column, place: Column, count: Column, min_words: int) -> Column:
+    """Whether a line counts.  Short lines also recur by chance, so only those that begin or end a text do."""
+    return _is_long(line, min_words) | ((place == 0) | (place == count - 1)) & (F.trim(line) != "")
 
-    Short lines also recur by chance, so only those that begin or end a text are usable.
-    """
-    lines = F.split(text, "\n")
-    return F.transform(lines, lambda line, i: F.struct(
-        line.alias("text"), _line_key(line).alias("line"),
-        (_is_long(line, min_words) | ((i == 0) | (i == F.size(lines) - 1)) & (F.trim(line) != "")).alias("usable")))
+
+def _usable_lines(docs: DataFrame, min_words: int, *columns: Column) -> DataFrame:
+    """``columns`` of every document beside each of its lines as ``text, line, usable``."""
+    lines = F.split("text", "\n")
+    return (docs.select(*columns, F.size(lines).alias("_count"), F.posexplode(lines).alias("_place", "text"))
+            .withColumns({"line": _line_key(F.col("text")),
+                          "usable": _is_usable(F.col("text"), F.col("_place"), F.col("_count"), min_words)})
+            .drop("_count", "_place"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -87,17 +90,15 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_words: int = 5
     """
     columns = [c for c in docs.columns if c != "removed_lines"]
     site = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    lines = (docs.select(site.alias("site"), F.explode(_usable_lines("text", min_words)).alias("_line"))
-             .select("_line.line", F.when(F.col("_line.usable"), F.col("site")).alias("site")))
+    lines = (_usable_lines(docs, min_words, site.alias("site"))
+             .select("line", F.when(F.col("usable"), F.col("site")).alias("site")))
     widespread = stored(widespread_lines(lines, min_sites), "widespread-lines")
 
     # only texts that hold such lines are looked up again, each by its own hash
     text_key = F.xxhash64("text", F.length("text"))
     chars = F.length(F.array_join(F.array_distinct(F.transform(F.split("text", "\n"), F.trim)), ""))
-    usable = F.array_distinct(F.transform(F.filter(_usable_lines("text", min_words), lambda line: line["usable"]), lambda line: F.struct(
-        line["line"].alias("line"), F.length(F.trim(line["text"])).alias("chars"))))
-    marked = (docs.select(text_key.alias("text_key"), site.alias("site"), chars.alias("chars"), F.explode(usable).alias("_line"))
-              .select("text_key", "site", "chars", "_line.line", F.col("_line.chars").alias("line_chars"))
+    marked = (_usable_lines(docs, min_words, text_key.alias("text_key"), site.alias("site"), chars.alias("chars")).where("usable")
+              .select("text_key", "site", "chars", "line", F.length(F.trim("text")).alias("line_chars"))
               .join(widespread, "line").groupBy("text_key")
               .agg(F.min("site").alias("site"), F.max("chars").alias("chars"),
                    F.collect_set(F.struct("line", F.col("line_chars").alias("chars"))).alias("_lines")))
@@ -107,8 +108,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10, min_words: int = 5
                    .groupBy("text_key").agg(F.collect_set("line").alias("_lines")), "boilerplate-texts")
     remove_stored(widespread, marked, boilerplate)
     all_lines = F.split("text", "\n")
-    own = F.transform(F.filter(_usable_lines("text", min_words), lambda line: ~(line["usable"] & F.array_contains("_lines", line["line"]))),
-                      lambda line: line["text"])
+    own = F.filter(all_lines, lambda line, i: ~(F.array_contains("_lines", _line_key(line))
+                                                & _is_usable(line, i, F.size(all_lines), min_words)))
     cut = F.col("_lines").isNotNull()
     # the marked texts grow with the corpus, so they are never broadcast, however few they are
     return (docs.withColumn("_key", text_key)
