@@ -34,8 +34,9 @@ def _is_usable(line: Column, place: Column, count: Column, min_words: int) -> Co
 
 def _usable_lines(docs: DataFrame, min_words: int, *columns: Column) -> DataFrame:
     """``columns`` of every document beside each of its lines as ``text, line, usable``."""
-    lines = F.split("text", "\n")
-    return (docs.select(*columns, F.size(lines).alias("_count"), F.posexplode(lines).alias("_place", "text"))
+    # the columns get a step of their own, as Spark would work them out for every line beside the explosion
+    texts = docs.select(*columns, F.split("text", "\n").alias("_all"))
+    return (texts.select("*", F.size("_all").alias("_count"), F.posexplode("_all").alias("_place", "text")).drop("_all")
             .withColumns({"line": _line_key(F.col("text")),
                           "usable": _is_usable(F.col("text"), F.col("_place"), F.col("_count"), min_words)})
             .drop("_count", "_place"))
