@@ -18,13 +18,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.llm.bitmaps import bitmap_of, may_contain
 from gridcast.llm.words import WordCache, held_by_worker, in_slices
-from gridcast.session import ship_package, stored
+from gridcast.session import remove_stored, ship_package, stored
 
 # Difference covers by period: every shift is the difference of two of these positions.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 PRIMES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
-PLACES = "key long, check int, doc_id long, text_key int, places array<int>, known boolean"
+PLACES = "key long, check int, doc_id long, text_key int, place int, run int"
 
 
 def words_of(text: str) -> list[bytes]:
@@ -71,30 +72,22 @@ def _rows(held: _Texts, at: np.ndarray, keys: np.ndarray, checks: np.ndarray, id
           known: np.ndarray, open_places: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
     """The places ``at`` as rows of two kinds.
 
-    Of the places that are ``known`` to be repeated, each run of consecutive
-    ``number``s is one row with its first and last place.  Each text's ``open_places`` with the same key make a row
-    that is yet to be compared with other slices.
+    Of the places that are ``known`` to be repeated, each ``run`` of consecutive
+    ``number``s is one row with its length in words.  The ``open_places`` have a run of 0 and
+    are yet to be compared with other slices.
     """
     owner, place = held.owner[at], held.place[at]
     at_known = np.flatnonzero(known)
     first = _groups(owner[at_known], number[at_known] - np.arange(len(at_known)))
     last = np.r_[first[1:], len(at_known)][:len(first)] - 1
-    runs = at_known[first]
+    runs, ends = at_known[first], at_known[last]
     # known rows need no partner: keys of their own spread them evenly
     own = ids[owner[runs]] ^ text_keys[owner[runs]] ^ place[runs]
-
-    open_at = np.flatnonzero(open_places)
-    open_at = open_at[np.lexsort((owner[open_at], checks[open_at], keys[open_at]))]
-    starts = _groups(owner[open_at], checks[open_at], keys[open_at])
-    single = open_at[starts]
-    offsets = np.r_[starts, len(open_at), len(open_at) + 2 * np.arange(1, len(runs) + 1)]
-    places = np.r_[place[open_at], np.stack([place[runs], place[at_known[last]]], axis=1).ravel()]
-    both = np.r_[single, runs]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.r_[keys[single].astype(np.int64), own]), pa.array(np.r_[checks[single], np.zeros(len(runs), np.int32)]),
-         pa.array(ids[owner[both]]), pa.array(text_keys[owner[both]]),
-         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(places, pa.int32())),
-         pa.array(np.arange(len(both)) >= len(single))], names=["key", "check", "doc_id", "text_key", "places", "known"])
+    single = np.flatnonzero(open_places)
+    both, none = np.r_[single, runs], np.zeros(len(single), np.int64)
+    columns = [np.r_[keys[single].astype(np.int64), own], np.r_[checks[single], np.zeros(len(runs), np.int32)], ids[owner[both]],
+               text_keys[owner[both]], place[both].astype(np.int32), np.r_[none, place[ends] - place[runs] + 1].astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "check", "doc_id", "text_key", "place", "run"])
 
 
 def _anchors(texts: DataFrame, size: int, period: int) -> DataFrame:
@@ -151,11 +144,22 @@ def _windows(texts: DataFrame, window: int, period: int) -> DataFrame:
 
 def _places_by_text(rows: DataFrame, repeated: Column) -> DataFrame:
     """``doc_id, text_key, places`` of the rows that are known or found to be repeated."""
-    places = F.when(F.col("known"), F.sequence(F.col("places")[0], F.element_at("places", -1))).otherwise(F.col("places"))
-    return (rows.withColumn("repeated", repeated).where("known or repeated").groupBy("doc_id", "text_key")
+    places = F.sequence("place", F.col("place") + F.greatest(F.col("run") - 1, F.lit(0)))
+    return (rows.withColumn("repeated", repeated).where("run > 0 or repeated").groupBy("doc_id", "text_key")
             .agg(F.flatten(F.collect_set(places)).alias("places")))
 
 
+def _listed(doc_id: str, text_key: str, texts: DataFrame) -> Column:
+    """Whether a text may be among ``texts``, told from a bitmap of bounded size."""
+    bitmap = bitmap_of(texts.select(F.xxhash64("doc_id", "text_key").alias("key")))
+
+    @F.arrow_udf("boolean")
+    def listed(keys: pa.Array) -> pa.Array:
+        return pa.array(may_contain(bitmap.value, keys.to_numpy().view(np.uint64)))
+
+    return listed(F.xxhash64(doc_id, text_key))
+
+
 def _kept_words(text: Column, places: Column, window: int) -> Column:
     """``n_words, n_removed, kept``: the text without the windows that begin at ``places``; null if it has none."""
 
@@ -200,12 +204,15 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                               "_key": F.hash("text")})
     texts = keyed.select(F.col("_doc").alias("doc_id"), F.col("_key").alias("text_key"), "text").where("text is not null")
     same = Window.partitionBy("key", "check")
-    # what is looked up by text grows with the corpus, so it is never broadcast, however little it is
-    anchors = _places_by_text(_anchors(texts, window - period + 1, period), F.count(F.lit(1)).over(same) > 1)
-    windows = _windows(texts.join(anchors.hint("merge"), ["doc_id", "text_key"]), window, period)
-    repeated = stored(_places_by_text(windows, F.min("doc_id").over(same) < F.col("doc_id")), "repeated-passages")
-    judged = keyed.join(repeated.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"),
-                                        F.col("places").alias("_places")).hint("merge"), ["_doc", "_key"], "left")
+    anchors = stored(_places_by_text(_anchors(texts, window - period + 1, period), F.count(F.lit(1)).over(same) > 1), "shared-anchors")
+    # only texts with something to look up are shuffled; it grows with the corpus, so it is never broadcast, however little it is
+    held = texts.where(_listed("doc_id", "text_key", anchors)).join(anchors.hint("merge"), ["doc_id", "text_key"])
+    repeated = stored(_places_by_text(_windows(held, window, period), F.min("doc_id").over(same) < F.col("doc_id")), "repeated-passages")
+    remove_stored(anchors)
+    listed = _listed("_doc", "_key", repeated)
+    places = repeated.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("places").alias("_places"))
+    judged = (keyed.where(listed).join(places.hint("merge"), ["_doc", "_key"], "left")
+              .unionByName(keyed.where(~listed).withColumn("_places", F.lit(None).cast("array<int>"))))
     judged = judged.select(*columns, _kept_words(F.col("text"), F.col("_places"), window).alias("_left"))
     return judged.withColumn("text", F.coalesce("_left.kept", "text")).select(*columns, "_left.n_words", "_left.n_removed")
 

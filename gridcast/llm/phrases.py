@@ -24,12 +24,11 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.llm.bitmaps import bitmap_of, may_contain
 from gridcast.llm.words import WordCache, held_by_worker, in_slices
 from gridcast.session import remove_stored, ship_package, stored
 
 SHARDS = 8
-BITMAP_BITS = 27
-BLOCK_BITS = 15  # of the bitmaps that Spark's functions build
 BREAK = b"\xff"  # never part of a text in UTF-8
 _PIECES = bytes.maketrans(b".,;:!?\n\v\f\r\t", 10 * BREAK + b" ")
 
@@ -66,8 +65,7 @@ def _keys(words: np.ndarray, size: int, lang: str) -> np.ndarray:
 
 def _phrases(words: np.ndarray, size: int, parts: int, lang: str, frequent: np.ndarray) -> np.ndarray:
     """Where phrases of ``size`` words begin whose parts of ``parts`` words are all ``frequent``."""
-    bits = _keys(words, parts, lang) >> np.uint64(64 - BITMAP_BITS)
-    good = (frequent[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    good = may_contain(frequent, _keys(words, parts, lang))
     for k in range(parts):
         good &= words[k:k + len(good)] != 0
     count = max(0, len(words) - size + 1)
@@ -77,18 +75,6 @@ def _phrases(words: np.ndarray, size: int, parts: int, lang: str, frequent: np.n
     return np.flatnonzero(found)
 
 
-def _bitmap(keys: DataFrame) -> Broadcast:
-    """The hashes in column ``key`` as a bitmap, built in blocks by the executors."""
-    bit = F.shiftrightunsigned("key", 64 - BITMAP_BITS)
-    blocks = (keys.select(F.shiftright(bit, BLOCK_BITS).alias("block"), bit.bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).alias("bit"))
-              .groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    frequent = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
-    for row in blocks.toLocalIterator():
-        first = row["block"] << (BLOCK_BITS - 3)
-        frequent[first:first + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    return keys.sparkSession.sparkContext.broadcast(frequent)
-
-
 def _count_words(texts: DataFrame) -> DataFrame:
     """``lang, phrase, key, n`` of every word; a row without a phrase has the number of all words."""
 
@@ -144,9 +130,9 @@ def frequent_phrases(docs: DataFrame, support: int, max_words: int) -> DataFrame
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text is not null")
     words = stored(_count_words(texts).where((F.col("n") >= support) | F.col("phrase").isNull()), "frequent-words")
-    pairs = stored(_mine_shards(texts, range(2, 3), 1, _bitmap(words.where("phrase is not null")), support), "shard-phrases")
-    longer = _mine_shards(texts, range(3, max_words + 1), 2, _bitmap(pairs), support)
-    phrases = _count_phrases(texts, range(2, max_words + 1), _bitmap(pairs.unionByName(longer)))
+    pairs = stored(_mine_shards(texts, range(2, 3), 1, bitmap_of(words.where("phrase is not null")), support), "shard-phrases")
+    longer = _mine_shards(texts, range(3, max_words + 1), 2, bitmap_of(pairs), support)
+    phrases = _count_phrases(texts, range(2, max_words + 1), bitmap_of(pairs.unionByName(longer)))
     phrases = stored(phrases.where(F.col("n") >= support), "frequent-phrases")
     remove_stored(pairs)
     return words.select("lang", "phrase", "n").unionByName(phrases)
