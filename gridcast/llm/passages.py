@@ -50,7 +50,7 @@ class _Texts:
     """Some texts' word hashes end to end, and the text that each word belongs to."""
 
     def __init__(self, texts: list[str]):
-        known = held_by_worker("passage words", lambda: WordCache(_word_hashes))
+        known = held_by_worker("passage words", lambda: WordCache(_word_hashes, limit=150_000))
         parts = [b"".join(found) for found in known.look_up([words_of(t) for t in texts])]
         self.sizes = np.array([len(p) // 8 for p in parts], np.int64)
         self.firsts = np.cumsum(self.sizes) - self.sizes
@@ -96,7 +96,7 @@ def _anchors(texts: DataFrame, size: int, period: int) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for part in in_slices(batch.column("text")):
+            for part in in_slices(batch.column("text"), 2_000_000):
                 ids, text_keys = (batch.column(c).slice(done, len(part)).to_numpy() for c in ("doc_id", "text_key"))
                 done += len(part)
                 held = _Texts(part)
@@ -120,7 +120,7 @@ def _windows(texts: DataFrame, window: int, period: int) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for part in in_slices(batch.column("text")):
+            for part in in_slices(batch.column("text"), 2_000_000):
                 ids, text_keys = (batch.column(c).slice(done, len(part)).to_numpy() for c in ("doc_id", "text_key"))
                 shared = batch.column("places").slice(done, len(part))
                 done += len(part)
@@ -167,6 +167,7 @@ def _kept_words(text: Column, places: Column, window: int) -> Column:
 
     @F.arrow_udf("struct<n_words:long, n_removed:long, kept:string>")
     def keep(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        held_by_worker("no words", object)  # releases those of the steps before
         for texts, starts in batches:
             rows = []
             for text, places in zip(texts, starts, strict=True):
