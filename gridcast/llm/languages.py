@@ -9,6 +9,7 @@ whole text, so a text may switch languages.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ UNKNOWN = "und"
 NGRAM_SIZES = (2, 3, 4)
 HASH_BITS = 18
 MARK = 1  # stands for either end of a word among its characters
+SPACED = re.compile("[^ \\t\\r\\n]+")
 FAMILIAR_WORDS = 5  # keep a single odd name from making a short text look foreign
 
 
@@ -125,6 +127,23 @@ class LanguageModel:
         known = np.add.reduceat(self.known[features], firsts, dtype=np.float32) / np.diff(np.r_[firsts, len(features)])
         return np.column_stack([scores, known]).astype(np.float32)
 
+    def labels_in(self, texts: list[list[str]]) -> list[list[str]]:
+        """The language of every word of every text; a word without a letter goes by those around it."""
+        lengths = np.array([len(words) for words in texts], np.int64)
+        order = np.argsort(-lengths, kind="stable")
+        places: dict[str, int] = {}
+        ids = np.array([places.setdefault(w, len(places)) for i in order for w in texts[i]], np.int64)
+        letters = [letters_of(w) for w in places]
+        table = np.ones((len(places), len(self.labels)), np.float32)
+        if any(letters):
+            table[[bool(w) for w in letters]] = self.word_scores([w for w in letters if w])[:, :-1]
+        likely = probabilities(*forward_backward(table[ids], lengths[order], np.exp(self.start), np.exp(self.change)))
+        best = likely.argmax(axis=1)
+        found: list[list[str]] = [[]] * len(texts)
+        for i, end in zip(order, np.cumsum(lengths[order]), strict=True):
+            found[i] = [self.labels[k] for k in best[end - lengths[i]:end]]
+        return found
+
     def label_words(self, text: str) -> list[tuple[str, str, float]]:
         """Each word of a code-switched text with its language and that label's probability."""
         words = [w for w in text.split() if letters_of(w)]
@@ -278,6 +297,24 @@ def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             .select(*kept, "_language.*"))
 
 
+def word_languages(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
+    """The language of each word of a text, in order, for texts that switch languages.
+
+    Spaces, tabs and line breaks separate words.  A null or a text without a
+    word gives an empty array.
+    """
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("array<string>")
+    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.chunked_array([pa.array(shared.value.labels_in([SPACED.findall(t) for t in part]), pa.list_(pa.string()))
+                                    for part in in_slices(texts)], pa.list_(pa.string())).combine_chunks()
+
+    return label.asNondeterministic()(text)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them; ``held_out`` marks the rest."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

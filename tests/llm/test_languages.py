@@ -16,6 +16,7 @@ from gridcast.llm.languages import (
     probabilities,
     train,
     with_language,
+    word_languages,
 )
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "ung", "ver"], "cc": ["ção", "nh", "lh", "os"]}
@@ -75,6 +76,21 @@ def test_a_text_may_switch_languages(model):
     assert sum(a == b for a, b in zip(labels, ["aa"] * 15 + ["bb"] * 15 + ["cc"] * 15, strict=True)) >= 42
 
 
+def test_every_word_of_every_text_gets_a_language(spark, model):
+    rng = random.Random(5)
+    order = ("bb", "cc", "aa")
+    mixed = " ".join(sentence(rng, la, 20) for la in order)
+    texts = [None, "", " \t\n", "12 --", f"7\t{mixed}\r\n 8 ", "kalomi", mixed]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
+    found = dict(docs.select("id", word_languages(docs["text"], model, spark)).collect())
+    assert [len(found[i]) for i in range(len(texts))] == [0, 0, 0, 2, 62, 1, 60]
+    truth = [la for la in order for _ in range(20)]
+    assert sum(a == b for a, b in zip(found[6], truth, strict=True)) >= 56
+    assert found[4][0] == "bb" and found[4][-1] == "aa"
+    assert [la for _, la, _ in model.label_words(mixed)] == found[6]
+    assert docs.limit(0).select(word_languages(docs["text"], model, spark)).count() == 0
+
+
 def test_training_from_a_table(spark):
     rng = random.Random(6)
     rows = [(sentence(rng, la, 30), la) for la in list(SYLLABLES) * 20] + [(None, "aa"), ("kalo", None)]
