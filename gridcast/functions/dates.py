@@ -68,6 +68,12 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(ts.cast("date"), "month")
 
 
+def hour_start(ts: Column | str) -> Column:
+    """Start of the clock hour of a wall-clock ``ts``, whatever the session's time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.extract(F.lit("SECOND"), ts))
+
+
 def month_label(ts: Column | str) -> Column:
     """Published month label: four-digit year, '-', zero-based two-digit month."""
     ts = F.col(ts) if isinstance(ts, str) else ts

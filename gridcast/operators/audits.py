@@ -8,7 +8,7 @@ new shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.dates import month_start
@@ -52,16 +52,20 @@ def latest_versions(reports: DataFrame, place: list[str]) -> DataFrame:
                     "versions"))
 
 
-def latest_report_revision(balance: DataFrame) -> DataFrame:
+def latest_report_revision(balance: DataFrame, **span: Column) -> DataFrame:
     """One row per (reporter, observation time): the latest received revision.
 
     Ties on ``received_at`` go to the greatest net generation, then
     interchange, then region bytes, nulls lowest; ``versions`` counts all rows
     of the key.  Reports seldom repeat, so rows are shuffled first and sorted
     once instead of being sorted for a partial aggregation too.
+
+    ``span`` may name a stretch of time that the report falls in, such as its
+    month.  It becomes a column, and rows are then partitioned by reporter and
+    span, so that steps on these two need no shuffle of their own.
     """
-    rows = balance.select(*BALANCE_COLUMNS, F.lit(1).cast("long").alias("versions")).repartition(*REPORT_KEY)
-    return latest_versions(rows, [])
+    rows = balance.select(*BALANCE_COLUMNS, F.lit(1).cast("long").alias("versions")).withColumns(span)
+    return latest_versions(rows.repartition(*(["reporter_id", *span] if span else REPORT_KEY)), list(span))
 
 
 def reporter_region_changes(balance: DataFrame) -> DataFrame:
@@ -88,3 +92,32 @@ def late_report_audit(balance: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("reports"),
                  F.count(F.when(F.col("received_at") > deadline, F.lit(1))).alias("late_reports"),
                  F.max(delay_days.cast("bigint")).alias("max_delay_days")))
+
+
+HALF_16_BITS = 2 ** 15
+
+
+def wrapped_value_suspects(balance: DataFrame) -> DataFrame:
+    """Reporters whose net generation looks wrapped to 16 bits, with the signs that speak for it.
+
+    A value that grows past the 16-bit range and wraps comes back negative, so
+    the series leaps by more than half the range.  Named are reporters with a
+    leap, or with more than half of their latest revisions negative.
+
+    Leaps are found within each reporter's month; a month's first value is then
+    compared with the last one before it.  A reporter that files much of the
+    table is thus spread over as many tasks as it has months.
+    """
+    latest = latest_report_revision(balance, month=month_start("observed_at"))
+    value = F.col("net_generation").cast("long")
+    leap = lambda now, before: F.abs(now - before) >= HALF_16_BITS
+    before = F.lag(value).over(Window.partitionBy("reporter_id", "month").orderBy("observed_at"))
+    months = (latest.where(value.isNotNull()).withColumn("leap", leap(value, before))
+              .groupBy("reporter_id", "month")
+              .agg(F.count(F.lit(1)).alias("reports"), F.count_if("leap").alias("leaps"), F.count_if(value < 0).alias("negatives"),
+                   F.count_if(~value.between(-HALF_16_BITS, HALF_16_BITS - 1)).alias("outside_16_bits"),
+                   F.min_by(value, "observed_at").alias("first"), F.max_by(value, "observed_at").alias("last")))
+    carried = F.lag("last").over(Window.partitionBy("reporter_id").orderBy("month"))
+    return (months.withColumn("leaps", F.col("leaps") + F.coalesce(leap(F.col("first"), carried), F.lit(False)).cast("long"))
+            .groupBy("reporter_id").agg(*[F.sum(c).alias(c) for c in ("reports", "leaps", "negatives", "outside_16_bits")])
+            .where((F.col("leaps") > 0) | (2 * F.col("negatives") > F.col("reports"))))

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.functions.dates import month_index_time
 from gridcast.operators.models.forest import forecast_forest
 from gridcast.operators.models.parallel import spread_by_region
 from gridcast.operators.models.seeding import region_seed
@@ -35,13 +36,10 @@ def _forest_forecasts(series: DataFrame, min_rows: int, seed: int) -> DataFrame:
             .applyInPandas(replay, "region string, month_index int, forest double"))
 
 
-def backtest(series: DataFrame, horizons: tuple[int, ...] = HORIZON_MONTHS, min_rows: int = MIN_ROWS,
-             seed: int = 42) -> DataFrame:
-    """``region, month_index, horizon_months, actual, linear, forest, knn`` for every forecast that can be scored.
+def fitted_origins(series: DataFrame, min_rows: int = MIN_ROWS, seed: int = 42) -> DataFrame:
+    """``region, month_index, slope, intercept, knn, forest``: every model as it stood after each month.
 
-    ``month_index`` is the origin: the models know the series up to and
-    including that month, which must be at least ``min_rows`` rows.  A
-    forecast is scored if the series has the month that it is for.
+    A month counts from the region's ``min_rows``-th row on.
     """
     known = Window.partitionBy("region").orderBy("month_index").rowsBetween(Window.unboundedPreceding, 0)
     latest = Window.partitionBy("region").orderBy("month_index").rowsBetween(1 - NEIGHBOURS, 0)
@@ -49,12 +47,28 @@ def backtest(series: DataFrame, horizons: tuple[int, ...] = HORIZON_MONTHS, min_
         "region", "month_index", F.count(F.lit(1)).over(known).alias("rows"),
         F.regr_slope("power_gen", "t").over(known).alias("slope"),
         F.regr_intercept("power_gen", "t").over(known).alias("intercept"),
-        F.avg("power_gen").over(latest).alias("knn")).where(F.col("rows") >= min_rows)
-    origins = origins.join(_forest_forecasts(series, min_rows, seed), ["region", "month_index"])
-    forecasts = (origins.withColumn("horizon_months", F.explode(F.array(*[F.lit(h) for h in horizons])))
-                 .withColumn("target", F.col("month_index") + F.col("horizon_months")))
-    actual = series.select("region", F.col("month_index").alias("target"), F.col("t").alias("target_t"),
-                           F.col("power_gen").alias("actual"))
-    return (forecasts.join(actual, ["region", "target"])
-            .select("region", "month_index", "horizon_months", "actual",
-                    (F.col("intercept") + F.col("slope") * F.col("target_t")).alias("linear"), "forest", "knn"))
+        F.avg("power_gen").over(latest).alias("knn")).where(F.col("rows") >= min_rows).drop("rows")
+    return origins.join(_forest_forecasts(series, min_rows, seed), ["region", "month_index"])
+
+
+def forecasts(origins: DataFrame, horizons: tuple[int, ...] = HORIZON_MONTHS) -> DataFrame:
+    """``region, month_index, horizon_months, target, linear, forest, knn`` for every origin and horizon."""
+    ahead = (origins.withColumn("horizon_months", F.explode(F.array(*[F.lit(h) for h in horizons])))
+             .withColumn("target", F.col("month_index") + F.col("horizon_months")))
+    linear = F.col("intercept") + F.col("slope") * month_index_time("target")
+    return ahead.select("region", "month_index", "horizon_months", "target", linear.alias("linear"), "forest", "knn")
+
+
+def backtest(series: DataFrame, horizons: tuple[int, ...] = HORIZON_MONTHS, min_rows: int = MIN_ROWS,
+             seed: int = 42, origins: DataFrame | None = None) -> DataFrame:
+    """``region, month_index, horizon_months, actual, linear, forest, knn`` for every forecast that can be scored.
+
+    ``month_index`` is the origin: the models know the series up to and
+    including that month, which must be at least ``min_rows`` rows.  A
+    forecast is scored if the series has the month that it is for.
+    ``origins`` may hold the :func:`fitted_origins` of the series.
+    """
+    made = forecasts(fitted_origins(series, min_rows, seed) if origins is None else origins, horizons)
+    actual = series.select("region", F.col("month_index").alias("target"), F.col("power_gen").alias("actual"))
+    return (made.join(actual, ["region", "target"])
+            .select("region", "month_index", "horizon_months", "actual", "linear", "forest", "knn"))

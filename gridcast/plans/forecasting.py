@@ -21,7 +21,7 @@ from gridcast.operators import metrics as M
 from gridcast.operators import series as SR
 from gridcast.operators import splits as SP
 from gridcast.operators import summaries as S
-from gridcast.operators.models.backtest import backtest
+from gridcast.operators.models.backtest import HORIZON_MONTHS, backtest, fitted_origins, forecasts
 from gridcast.operators.models.forest import forest_regression
 from gridcast.operators.models.knn import knn_regression
 from gridcast.operators.models.linear import linear_trend
@@ -29,7 +29,7 @@ from gridcast.operators.models.points import (HORIZONS, curve_points, horizon_po
                                               training_rows)
 from gridcast.operators.models.recurrent import NetworkConfig
 from gridcast.operators.models.sequence import sequence_forecast as train_sequences
-from gridcast.session import build_session, checkpoint_root, fresh_dir, stored
+from gridcast.session import build_session, checkpoint_root, fresh_dir, remove_stored, stored
 from gridcast.sources.tables import read_monthly_series, read_table
 
 SEED = 42
@@ -98,11 +98,47 @@ def forecast_horizon_intervals(spark: SparkSession, data_dir: str, seed: int = S
             .select("region", "t", "low", "prediction", "high"))
 
 
-def forecast_backtest_job(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Mean absolute error of past forecasts per region and months ahead, for the three point models."""
+def mean_misses(scored: DataFrame) -> DataFrame:
+    """Mean absolute error of replayed forecasts per region and months ahead, for the three point models."""
     misses = [F.avg(F.abs(F.col("actual") - F.col(m))).alias(f"{m}_mae") for m in POINT_MODELS]
-    return (backtest(published_series(spark, data_dir), seed=seed).groupBy("region", "horizon_months")
-            .agg(F.count(F.lit(1)).alias("forecasts"), *misses))
+    return scored.groupBy("region", "horizon_months").agg(F.count(F.lit(1)).alias("forecasts"), *misses)
+
+
+def forecast_backtest_job(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """How far past forecasts missed, per region and months ahead."""
+    return mean_misses(backtest(published_series(spark, data_dir), seed=seed))
+
+
+def forecast_release(series: DataFrame, seed: int = SEED, out: str | None = None) -> DataFrame:
+    """One forecast per region and months ahead, from the model that missed least there in past forecasts.
+
+    ``mae`` is how far that model missed on average.  Model, error and forecast
+    are null where no past forecast could be scored.  The models of each
+    region's last month, which know its whole series, are among those fitted to
+    replay the past, so nothing is fitted twice.  With ``out``, the release is
+    written there; an existing folder is refused.
+    """
+    origins = stored(fitted_origins(series, seed=seed), "fitted-models")
+    last = series.groupBy("region").agg(F.max("month_index").alias("month_index"), F.max("month").alias("last_month"))
+    ahead = last.withColumn("horizon_months", F.explode(F.array(*[F.lit(h) for h in HORIZON_MONTHS])))
+    misses = mean_misses(backtest(series, origins=origins))
+    best = F.array_min(F.array(*[F.struct(F.col(f"{m}_mae").alias("mae"), F.lit(m).alias("model")) for m in POINT_MODELS]))
+    chosen = (misses.select("region", "horizon_months", best.alias("best"))
+              .join(forecasts(origins), ["region", "horizon_months"]))
+    forecast = F.coalesce(*[F.when(F.col("best.model") == m, F.col(m)) for m in POINT_MODELS])
+    release = (ahead.join(chosen, ["region", "month_index", "horizon_months"], "left")
+               .select("region", "horizon_months", F.add_months("last_month", F.col("horizon_months")).alias("month"),
+                       "best.model", "best.mae", forecast.alias("forecast")))
+    if out:
+        release.write.mode("errorifexists").parquet(out)
+        remove_stored(origins)
+        return series.sparkSession.read.parquet(out)
+    return release
+
+
+def forecast_release_job(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The forecast release of every published series, written below the checkpoint folder."""
+    return forecast_release(published_series(spark, data_dir), seed, fresh_dir(spark, "forecast-release"))
 
 
 def fitted_curves(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -254,11 +290,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("series", help="headerless CSV of region,period,power_gen")
     parser.add_argument("output", help="output folder for the report and predictions; must not exist")
     parser.add_argument("--seed", type=int, default=SEED)
+    parser.add_argument("--release", action="store_true",
+                        help="write one forecast per horizon from each series' best model instead of the comparison")
     args = parser.parse_args(argv)
     spark = build_session()
     monthly = read_monthly_series(spark, args.series)
-    forecast_comparison(SR.monthly_series(monthly.select("region", "period", "power_gen")), args.seed,
-                        out=args.output)
+    make = forecast_release if args.release else forecast_comparison
+    make(SR.monthly_series(monthly.select("region", "period", "power_gen")), args.seed, out=args.output)
 
 
 if __name__ == "__main__":

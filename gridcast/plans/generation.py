@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.dates import month_label, month_start
 from gridcast.operators import audits as A
+from gridcast.operators import energy as E
 from gridcast.operators import summaries as S
 from gridcast.operators.ordering import with_positions
 from gridcast.operators.series import monthly_series
@@ -304,3 +305,63 @@ SELECT COALESCE(p.region, c.region) AS region, COALESCE(p.month, c.month) AS mon
        published - computed AS difference
 FROM p FULL OUTER JOIN c ON p.region = c.region AND p.month = c.month
 """
+
+
+def regional_energy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy generated per region and month in MWh, with the peak hour, written as a new table."""
+    return stored(E.regional_energy(_balance(spark, data_dir)), "regional-energy")
+
+
+REGIONAL_ENERGY_SQL = f"""
+WITH latest AS ({LATEST_REPORT_REVISION_SQL}),
+hourly AS (
+  SELECT region, reporter_id, date_trunc('hour', observed_at) AS observed_at, AVG(net_generation) AS mw
+  FROM latest WHERE {BALANCE_VALID} GROUP BY region, reporter_id, date_trunc('hour', observed_at)),
+total AS (SELECT region, observed_at, COUNT(*) AS n, SUM(mw) AS mw FROM hourly GROUP BY region, observed_at)
+SELECT region, {MONTH_SQL} AS month, {PERIOD_SQL} AS period, CAST(SUM(n) AS BIGINT) AS reporter_hours,
+       SUM(mw) AS energy_mwh, arg_min(observed_at, (-round(mw, 6), observed_at)) AS peak_hour, MAX(mw) AS peak_mw
+FROM total GROUP BY region, {MONTH_SQL}, {PERIOD_SQL}
+"""
+
+
+def monthly_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a region's monthly mean, split into what reporters generated and who reported."""
+    return E.monthly_change_drivers(_balance(spark, data_dir))
+
+
+MONTHLY_CHANGE_DRIVERS_SQL = f"""
+WITH own AS (
+  SELECT region, reporter_id, {MONTH_SQL} AS month, AVG(net_generation) AS mean, COUNT(*) AS n
+  FROM balance_reports WHERE {BALANCE_VALID} GROUP BY ALL),
+region_month AS (SELECT region, month, SUM(n) AS n, SUM(n * mean) / SUM(n) AS mean FROM own GROUP BY region, month),
+shares AS (SELECT own.*, own.n / m.n AS share FROM own JOIN region_month m USING (region, month)),
+steps AS (
+  SELECT a.region, a.month, a.mean - b.mean AS change
+  FROM region_month a JOIN region_month b ON a.region = b.region AND a.month = b.month + INTERVAL 1 MONTH),
+pairs AS (
+  SELECT COALESCE(a.region, b.region) AS region, COALESCE(a.month, CAST(b.month + INTERVAL 1 MONTH AS DATE)) AS month,
+         (a.share + b.share) / 2 * (a.mean - b.mean) AS effect, a.n AS n, b.n AS old_n
+  FROM shares a FULL JOIN shares b
+    ON a.region = b.region AND a.reporter_id = b.reporter_id AND a.month = b.month + INTERVAL 1 MONTH)
+SELECT region, month, ANY_VALUE(change) AS change, COALESCE(SUM(effect), 0) AS level_effect,
+       ANY_VALUE(change) - COALESCE(SUM(effect), 0) AS mix_effect, COUNT(effect) AS continuing_reporters,
+       COUNT(*) FILTER (WHERE old_n IS NULL) AS new_reporters, COUNT(*) FILTER (WHERE n IS NULL) AS gone_reporters
+FROM pairs JOIN steps USING (region, month) GROUP BY region, month
+"""
+
+
+def wrapped_value_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporters whose generation values look wrapped to 16 bits, a likely cause of negative means."""
+    return A.wrapped_value_suspects(_balance(spark, data_dir))
+
+
+WRAPPED_VALUE_SUSPECTS_SQL = f"""
+WITH latest AS ({LATEST_REPORT_REVISION_SQL}),
+steps AS (
+  SELECT reporter_id, CAST(net_generation AS BIGINT) AS v,
+         LAG(CAST(net_generation AS BIGINT)) OVER (PARTITION BY reporter_id ORDER BY observed_at) AS before
+  FROM latest WHERE net_generation IS NOT NULL)
+SELECT reporter_id, COUNT(*) AS reports, COUNT(*) FILTER (WHERE abs(v - before) > 32767) AS leaps,
+       COUNT(*) FILTER (WHERE v < 0) AS negatives, COUNT(*) FILTER (WHERE v NOT BETWEEN -32768 AND 32767) AS outside_16_bits
+FROM steps GROUP BY reporter_id HAVING leaps > 0 OR 2 * negatives > reports
+"""

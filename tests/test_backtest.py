@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 import numpy as np
 import pytest
@@ -56,3 +57,30 @@ def test_ranges_hold_their_forecast(spark, data_root, folder):
     assert (ranges.low <= ranges.prediction).all() and (ranges.prediction <= ranges.high).all()
     slack = 1e-9 * (ranges.most.abs() + ranges.least.abs())
     assert (ranges.low >= ranges.least - slack).all() and (ranges.high <= ranges.most + slack).all()
+
+
+def test_release_takes_the_model_that_missed_least(spark):
+    rng = np.random.default_rng(8)
+    # a clean trend, a level that jumps about, a series with a gap at its end, and one too short to judge
+    values = {"trend": {m: 5.0 * m for m in range(60)}, "noise": {m: float(v) for m, v in enumerate(rng.normal(9, 3, 70))},
+              "gap": {m: float(m % 7) for m in (*range(40), 50)}, "short": {m: 1.0 for m in range(20)}}
+    rows = [(r, m, m / 12, date(2015 + m // 12, m % 12 + 1, 1), v) for r, own in values.items() for m, v in own.items()]
+    series = spark.createDataFrame(rows, "region string, month_index int, t double, month date, power_gen double")
+    misses = {(r["region"], r["horizon_months"]): r for r in FC.mean_misses(backtest(series)).collect()}
+    found = FC.forecast_release(series).collect()
+    assert len(found) == len({(r["region"], r["horizon_months"]) for r in found}) == 4 * len(HORIZON_MONTHS)
+    for row in found:
+        own, h = values[row["region"]], row["horizon_months"]
+        target = max(own) + h
+        assert row["month"] == date(2015 + target // 12, target % 12 + 1, 1)
+        if (row["region"], h) not in misses:
+            assert row["model"] is row["mae"] is row["forecast"] is None
+            continue
+        maes = {m: misses[row["region"], h][f"{m}_mae"] for m in FC.POINT_MODELS}
+        assert row["mae"] == pytest.approx(min(maes.values())) == pytest.approx(maes[row["model"]])
+        y = np.array(list(own.values()))
+        want = {"linear": np.polyval(np.polyfit(np.array(list(own)) / 12, y, 1), target / 12), "knn": y[-3:].mean(),
+                "forest": forecast_forest(y, np.random.default_rng(region_seed(42, f"{row['region']}/{max(own)}")))}
+        assert row["forecast"] == pytest.approx(want[row["model"]])
+    assert {r["model"] for r in found if r["region"] == "trend"} == {"linear"}
+    assert all(r["model"] is None for r in found if r["region"] == "short")

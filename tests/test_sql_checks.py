@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 import pytest
 
 from conftest import duck_rows, rows_of
@@ -41,6 +42,8 @@ CASES = {
     "reporter_share_of_region": (generation.reporter_share_of_region, generation.REPORTER_SHARE_OF_REGION_SQL),
     "monthly_generation_vintages": (generation.monthly_generation_vintages,
                                     generation.MONTHLY_GENERATION_VINTAGES_SQL),
+    "regional_energy_job": (generation.regional_energy_job, generation.REGIONAL_ENERGY_SQL),
+    "wrapped_value_suspects": (generation.wrapped_value_suspects, generation.WRAPPED_VALUE_SUSPECTS_SQL),
     "read_monthly_series": (series.read_monthly_series, series.READ_MONTHLY_SERIES_SQL),
     "time_axis": (series.time_axis, series.TIME_AXIS_SQL),
     "select_regions": (series.select_regions, series.SELECT_REGIONS_SQL),
@@ -60,3 +63,16 @@ def test_matches_sql(spark, data_root, name, folder):
     data_dir = os.path.join(data_root, folder)
     fn, sql = CASES[name]
     assert rows_of(fn(spark, data_dir)) == duck_rows(sql, data_dir, TABLES)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_change_drivers_match_sql(spark, data_root, folder):
+    """Effects that cancel out leave traces of rounding, so they are compared by their distance."""
+    data_dir = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW balance_reports AS SELECT * FROM read_parquet('{data_dir}/balance_reports.parquet')")
+    want = {r[:2]: r[2:] for r in con.execute(generation.MONTHLY_CHANGE_DRIVERS_SQL).fetchall()}
+    found = generation.monthly_change_drivers(spark, data_dir).collect()
+    assert len(found) == len(want) > 0
+    for row in found:
+        assert tuple(row)[2:] == pytest.approx(want[tuple(row)[:2]], rel=1e-9, abs=1e-6)
