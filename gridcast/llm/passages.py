@@ -221,5 +221,5 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of ``documents`` without passages of 50 words or more that an earlier one holds, as a digest."""
     found = without_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"), window=50)
-    words = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), "^ | $", "")
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from hashlib import sha256
 from itertools import product
 
 import pytest
@@ -71,8 +72,15 @@ def test_covers_reach_every_shift():
 
 
 def test_digest_of_a_table(spark, data_root):
-    import hashlib
     folder = f"{data_root}/odd"
     docs = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
-    want = {d: (n, gone, hashlib.sha256(kept.encode()).hexdigest()) for d, (n, gone, kept) in plain_removal(docs, 50).items()}
+    want = {d: (n, gone, sha256(kept.encode()).hexdigest()) for d, (n, gone, kept) in plain_removal(docs, 50).items()}
     assert {r[0]: tuple(r)[1:] for r in document_repeated_passages(spark, folder).collect()} == want
+
+
+def test_digest_keeps_words_that_are_line_separators(spark, tmp_path):
+    texts = [" a \u2028", "\u0085 b\n", "\t c  d ", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r["kept_sha256"] for r in document_repeated_passages(spark, str(tmp_path)).collect()}
+    words = [b" ".join((t or "").encode().split()) for t in texts]
+    assert found == {i: sha256(w).hexdigest() for i, w in enumerate(words)}
