@@ -169,6 +169,22 @@ def test_network_gradients_and_stopping():
         assert best == epochs - 10
 
 
+def test_network_updates_follow_adam():
+    config = NetworkConfig()
+    net = Network(2, config, np.random.default_rng(0))
+    want, m, v = net.flat.astype(float), np.zeros(net.size), np.zeros(net.size)
+    rng = np.random.default_rng(1)
+    for step in range(1, 6):
+        grad = rng.normal(size=net.size)
+        m = config.beta1 * m + (1 - config.beta1) * grad
+        v = config.beta2 * v + (1 - config.beta2) * grad ** 2
+        rate = config.learning_rate * np.sqrt(1 - config.beta2 ** step) / (1 - config.beta1 ** step)
+        want -= rate * m / (np.sqrt(v) + config.epsilon)
+        net.grad[:] = grad
+        net.adam_step()
+    assert np.abs(net.flat - want).max() < 1e-5
+
+
 def test_split_ignores_other_regions_and_partitioning(spark):
     rows = [(r, f"{2015 + m // 12}-{m % 12:02d}", float(m)) for r in ("A", "B") for m in range(30)]
     base = SR.monthly_series(spark.createDataFrame(rows, "region STRING, period STRING, power_gen DOUBLE"))
