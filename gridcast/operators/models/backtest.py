@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.dates import month_index_time
-from gridcast.operators.models.forest import forecast_forest
+from gridcast.operators.models.forest import forecast_forests
 from gridcast.operators.models.parallel import spread_by_region
 from gridcast.operators.models.seeding import region_seed
 from gridcast.operators.models.threads import single_threaded_blas
@@ -17,6 +17,7 @@ from gridcast.session import ship_package
 HORIZON_MONTHS = (3, 9, 15, 21, 27, 33)
 MIN_ROWS = 24
 NEIGHBOURS = 3
+ORIGINS_AT_ONCE = 32  # bounds the memory that a long series takes
 
 
 def _forest_forecasts(series: DataFrame, min_rows: int, seed: int) -> DataFrame:
@@ -28,9 +29,12 @@ def _forest_forecasts(series: DataFrame, min_rows: int, seed: int) -> DataFrame:
         rows = rows.sort_values("month_index")
         values, months = rows["power_gen"].to_numpy(float), rows["month_index"].to_numpy()
         region = rows["region"].iloc[0]
-        forecasts = [forecast_forest(values[:n], np.random.default_rng(region_seed(seed, f"{region}/{months[n - 1]}")))
-                     for n in range(min_rows, len(rows) + 1)]
-        return pd.DataFrame({"region": region, "month_index": months[min_rows - 1:], "forest": forecasts})
+        forecasts = [np.zeros(0)]
+        for first in range(min_rows, len(rows) + 1, ORIGINS_AT_ONCE):
+            known = list(range(first, min(first + ORIGINS_AT_ONCE, len(rows) + 1)))
+            rngs = [np.random.default_rng(region_seed(seed, f"{region}/{months[n - 1]}")) for n in known]
+            forecasts.append(forecast_forests(values[:known[-1]], known, rngs))
+        return pd.DataFrame({"region": region, "month_index": months[min_rows - 1:], "forest": np.concatenate(forecasts)})
 
     return (spread_by_region(series.select("region", "month_index", "power_gen")).groupBy("region")
             .applyInPandas(replay, "region string, month_index int, forest double"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.operators.models.backtest import HORIZON_MONTHS, backtest
-from gridcast.operators.models.forest import fit_forest, forecast_forest, predict_forest
+from gridcast.operators.models.forest import fit_forest, forecast_forest, forecast_forests, predict_forest
 from gridcast.operators.models.seeding import region_seed
 from gridcast.plans import forecasting as FC
 
@@ -23,6 +23,15 @@ def test_last_branch_equals_whole_forest():
         assert forecast_forest(y, np.random.default_rng(seed)) == pytest.approx(whole[0]) == pytest.approx(whole[1])
 
 
+def test_forests_of_many_months_grow_together():
+    y = np.random.default_rng(4).normal(size=60)
+    known = [1, 2, 24, 41, 60]
+    found = forecast_forests(y, known, [np.random.default_rng(n) for n in known])
+    for n, forecast in zip(known, found, strict=True):
+        whole = fit_forest(np.arange(n) / 12, y[:n], np.random.default_rng(n))
+        assert forecast == pytest.approx(predict_forest(whole, np.array([99.0]))[0])
+
+
 def test_backtest_equals_refitting_at_every_month(spark):
     rng = np.random.default_rng(5)
     months = {"A": [m for m in range(-3, 70) if m not in (10, 40, 41)], "B": list(range(24)), "": list(range(28))}
