@@ -132,6 +132,13 @@ def test_java_double(value, text):
     assert java_double_string(value) == text
 
 
+def test_points_are_spread_over_tasks(spark):
+    train = spark.range(300).selectExpr("concat('R', id % 50) region", "int(id / 50) month_index", "id / 600 t", "double(id) actual")
+    found = knn_regression(train, horizon_points(train)).withColumn("task", F.spark_partition_id())
+    tasks = found.groupBy("task").agg(F.countDistinct("region").alias("regions")).collect()
+    assert sum(r["regions"] for r in tasks) == 50 and max(r["regions"] for r in tasks) <= 10
+
+
 def test_network_gradients_and_stopping():
     import gridcast.operators.models.recurrent as R
     old = R.DTYPE
