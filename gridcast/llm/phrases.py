@@ -1,11 +1,11 @@
 """Collocations: phrases whose words stand together far more often than their parts would by chance.
 
-Frequent phrases are mined by partitioning.  The texts are dealt into a fixed
-number of shards, and each shard is mined completely at that share of the
-support: a phrase that is frequent in all texts must reach it in some shard.
-Mining goes from short phrases to long ones, as a phrase is never more
-frequent than its parts.  The phrases that any shard found are then counted in
-all texts.
+Frequent phrases are counted from short ones to long ones, as a phrase is never
+more frequent than its parts: first words, then pairs of frequent words, then
+longer phrases whose pairs are all frequent.  Counts go by the hashes of
+phrases.  Each count also notes one text that holds the phrase, and a last look
+at the texts reads the phrase from there, so that it is written out once and not
+by every task that meets it.
 
 Between the steps, phrases are passed on as a bitmap of their hashes.  It has
 one fixed size, whatever the corpus, and phrases that share a bit only let
@@ -15,43 +15,85 @@ some rare ones through to the next count, which is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.bitmaps import bitmap_of, may_contain
-from gridcast.llm.words import WordCache, held_by_worker, in_slices
+from gridcast.llm.words import in_slices
 from gridcast.session import remove_stored, ship_package, stored
 
-SHARDS = 8
 BREAK = b"\xff"  # never part of a text in UTF-8
-_PIECES = bytes.maketrans(b".,;:!?\n\v\f\r\t", 10 * BREAK + b" ")
-
-
-def words_of(text: str) -> list[bytes]:
-    """A text's words, A-Z lower-cased, with :data:`BREAK` after each piece between punctuation or line breaks."""
-    pieces = text.encode().lower().translate(_PIECES) + BREAK
-    return pieces.replace(BREAK, b" " + BREAK + b" ").split()
+_UPPER = bytes(range(ord("A"), ord("Z") + 1))
+_PIECES = bytes.maketrans(b".,;:!?\n\v\f\r\t" + _UPPER, 10 * BREAK + b" " + _UPPER.lower())
+_SPACE, _WORD, _BREAK = range(3)
+_KINDS = bytes(_BREAK if byte == BREAK[0] else _SPACE if byte == ord(" ") else _WORD for byte in range(256))
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+LONG_WORD = 64
+
+
+class Slice(NamedTuple):
+    """Texts of one language as words, with a break after each piece between punctuation or line breaks."""
+    lang: str
+    data: bytes         # the texts, A-Z lower-cased
+    first: np.ndarray   # where each word begins in ``data``
+    last: np.ndarray    # and where it ends
+    hashes: np.ndarray  # of each word; a break's is zero
+    texts: np.ndarray   # the hash of the text that each word is from
+
+    def phrase(self, at: int, size: int) -> str:
+        """The ``size`` words from word ``at`` on, joined by one space."""
+        return b" ".join(self.data[self.first[at]:self.last[at + size - 1]].split()).decode()
+
+
+def _mixed(value: np.ndarray) -> np.ndarray:
+    value = (value ^ (value >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    value = (value ^ (value >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return value ^ (value >> np.uint64(31))
+
+
+def _word_hashes(data: bytes, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of the words of ``data``, eight bytes of all words at a time; 7 more bytes must follow the last word."""
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    size = last - first
+    value = _mixed(size.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ (eight[first] & _FIRST_BYTES[np.minimum(size, 8)]))
+    longer = np.flatnonzero(size > 8)
+    for done in range(8, LONG_WORD, 8):
+        left = np.minimum(size[longer] - done, 8)
+        value[longer] = _mixed(value[longer] ^ (eight[first[longer] + done] & _FIRST_BYTES[left]))
+        longer = longer[size[longer] > done + 8]
+    for i in longer:
+        value[i] = xxhash.xxh64_intdigest(data[first[i]:last[i]])
+    return value
 
 
-def _word_hashes(words: list[bytes]) -> list[bytes]:
-    return [bytes(8) if w == BREAK else xxhash.xxh64_digest(w) for w in words]
+def slice_of(texts: list[str], lang: str) -> Slice:
+    encoded = [text.encode() for text in texts]
+    data = (b" " + b"\n".join(encoded) + b"\n" + b" " * 8).translate(_PIECES)
+    kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+    borders = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
+    kind = kinds[borders[:-1]]
+    first, last, kind = (a[kind != _SPACE] for a in (borders[:-1], borders[1:], kind))
+    hashes = np.zeros(len(first), np.uint64)
+    words = kind == _WORD
+    hashes[words] = _word_hashes(data, first[words], last[words])
+    starts = np.cumsum([1] + [len(text) + 1 for text in encoded])
+    per_text = np.diff(np.searchsorted(first, starts))
+    known = np.array([xxhash.xxh64_intdigest(text) for text in encoded], np.uint64)
+    return Slice(lang, data, first, last, hashes, np.repeat(known, per_text))
 
 
-def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
-    """The words of each slice's texts in one language, and their hashes; a break's is zero."""
-    known = held_by_worker("phrase words", lambda: WordCache(_word_hashes))
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Slice]:
     for batch in batches:
         for lang in batch.column("lang").unique():
-            texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
-            for part in in_slices(texts):
-                words = [w for text in part for w in words_of(text)]
-                yield lang.as_py(), words, np.frombuffer(b"".join(known.look_up([words])[0]), "<u8")
+            for part in in_slices(batch.filter(pc.equal(batch.column("lang"), lang)).column("text")):
+                yield slice_of(part, lang.as_py())
 
 
 def _keys(words: np.ndarray, size: int, lang: str) -> np.ndarray:
@@ -63,64 +105,65 @@ def _keys(words: np.ndarray, size: int, lang: str) -> np.ndarray:
     return value
 
 
-def _phrases(words: np.ndarray, size: int, parts: int, lang: str, frequent: np.ndarray) -> np.ndarray:
-    """Where phrases of ``size`` words begin whose parts of ``parts`` words are all ``frequent``."""
-    good = may_contain(frequent, _keys(words, parts, lang))
+def _phrases(part: Slice, size: int, parts: int, frequent: Broadcast | None) -> tuple[np.ndarray, np.ndarray]:
+    """Where phrases of ``size`` words begin whose parts of ``parts`` words are all ``frequent``, and their hashes."""
+    words = part.hashes
+    good = may_contain(frequent.value, _keys(words, parts, part.lang)) if frequent else np.ones(len(words), bool)
     for k in range(parts):
         good &= words[k:k + len(good)] != 0
     count = max(0, len(words) - size + 1)
     found = good[:count].copy()
     for k in range(1, size - parts + 1):
         found &= good[k:k + count]
-    return np.flatnonzero(found)
-
-
-def _count_words(texts: DataFrame) -> DataFrame:
-    """``lang, phrase, key, n`` of every word; a row without a phrase has the number of all words."""
+    at = np.flatnonzero(found)
+    return at, _keys(words, size, part.lang)[at]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, hashes in _texts_by_language(batches):
-            keys, first, counts = np.unique(_keys(hashes, 1, lang), return_index=True, return_counts=True)
-            real = hashes[first] != 0
-            names = [words[i].decode() for i in first[real]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * (len(names) + 1), pa.string()), pa.array([*names, None], pa.string()),
-                 pa.array(np.r_[keys[real], np.uint64(0)].astype(np.int64)), pa.array(np.r_[counts[real], counts[real].sum()])],
-                names=["lang", "phrase", "key", "n"])
 
-    return (texts.mapInArrow(count, "lang string, phrase string, key long, n long")
-            .groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n")))
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one of each different key stands, and how many there are of it."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(keys)])
+    return order[first], np.diff(np.r_[first, len(keys)])
 
 
-def _mine_shards(texts: DataFrame, sizes: range, parts: int, frequent: Broadcast, support: int) -> DataFrame:
-    """The ``key`` of the phrases that reach their share of ``support`` in a shard."""
+def _count(texts: DataFrame, sizes: range, parts: int, frequent: Broadcast | None, support: int) -> DataFrame:
+    """``key, n, text`` of the phrases that occur ``support`` times or more; ``text`` is the hash of a text that holds it."""
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() % SHARDS
-        for lang, _, hashes in _texts_by_language(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
             for size in sizes:
-                keys, counts = np.unique(_keys(hashes, size, lang)[_phrases(hashes, size, parts, lang, frequent.value)],
-                                         return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), shard, np.int32)), pa.array(keys.astype(np.int64)),
-                                                  pa.array(counts)], names=["shard", "key", "n"])
+                at, keys = _phrases(part, size, parts, frequent)
+                one, counts = _distinct(keys)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[one].view(np.int64)), pa.array(counts),
+                                                  pa.array(part.texts[at[one]].view(np.int64))], names=["key", "n", "text"])
 
-    return (texts.mapInArrow(mine, "shard int, key long, n long").groupBy("shard", "key").agg(F.sum("n").alias("n"))
-            .where(F.col("n") * SHARDS >= support).select("key"))
+    return (texts.mapInArrow(count, "key long, n long, text long").groupBy("key")
+            .agg(F.sum("n").alias("n"), F.min("text").alias("text")).where(F.col("n") >= support))
 
 
-def _count_phrases(texts: DataFrame, sizes: range, candidates: Broadcast) -> DataFrame:
-    """``lang, phrase, n`` of all candidates."""
+def _read_phrases(texts: DataFrame, sizes: range, places: Broadcast) -> DataFrame:
+    """``lang, phrase, key, n``: the phrases at ``places``, which are hashes of a phrase and of its text combined.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, hashes in _texts_by_language(batches):
+    A row without a phrase has the number of a language's words in ``n``.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            keys, phrases = [0], [None]
             for size in sizes:
-                at = _phrases(hashes, size, size, lang, candidates.value)
-                _, first, counts = np.unique(_keys(hashes, size, lang)[at], return_index=True, return_counts=True)
-                names = [b" ".join(words[i:i + size]).decode() for i in at[first]]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(names), pa.string()), pa.array(names, pa.string()),
-                                                  pa.array(counts)], names=["lang", "phrase", "n"])
+                at, found = _phrases(part, size, 1, None)
+                here = may_contain(places.value, found ^ part.texts[at])
+                at, found = at[here], found[here]
+                one, _ = _distinct(found)
+                keys += found[one].view(np.int64).tolist()
+                phrases += [part.phrase(i, size) for i in at[one]]
+            counts = np.zeros(len(keys), np.int64)
+            counts[0] = np.count_nonzero(part.hashes)
+            yield pa.RecordBatch.from_arrays([pa.array([part.lang] * len(keys), pa.string()), pa.array(phrases, pa.string()),
+                                              pa.array(keys, pa.int64()), pa.array(counts)], names=["lang", "phrase", "key", "n"])
 
-    return texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(read, "lang string, phrase string, key long, n long")
 
 
 def frequent_phrases(docs: DataFrame, support: int, max_words: int) -> DataFrame:
@@ -129,13 +172,17 @@ def frequent_phrases(docs: DataFrame, support: int, max_words: int) -> DataFrame
     A row without a phrase tells how many words the language has.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text is not null")
-    words = stored(_count_words(texts).where((F.col("n") >= support) | F.col("phrase").isNull()), "frequent-words")
-    pairs = stored(_mine_shards(texts, range(2, 3), 1, bitmap_of(words.where("phrase is not null")), support), "shard-phrases")
-    longer = _mine_shards(texts, range(3, max_words + 1), 2, bitmap_of(pairs), support)
-    phrases = _count_phrases(texts, range(2, max_words + 1), bitmap_of(pairs.unionByName(longer)))
-    phrases = stored(phrases.where(F.col("n") >= support), "frequent-phrases")
-    remove_stored(pairs)
-    return words.select("lang", "phrase", "n").unionByName(phrases)
+    words = stored(_count(texts, range(1, 2), 1, None, support), "frequent-words")
+    pairs = stored(_count(texts, range(2, 3), 1, bitmap_of(words), support), "frequent-pairs")
+    longer = stored(_count(texts, range(3, max_words + 1), 2, bitmap_of(pairs), support), "longer-phrases")
+    counted = words.unionByName(pairs).unionByName(longer)
+    places = bitmap_of(counted.select(F.col("key").bitwiseXOR(F.col("text")).alias("key")))
+    read = stored(_read_phrases(texts, range(1, max_words + 1), places).groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n")),
+                  "phrases-read")
+    found = read.where("phrase is not null").drop("n").join(counted, "key").select("lang", "phrase", "n")
+    found = stored(found.unionByName(read.where("phrase is null").select("lang", "phrase", "n")), "frequent-phrases")
+    remove_stored(words, pairs, longer, read)
+    return found
 
 
 def _part(words: Column, first: Column | int, count: Column) -> Column:

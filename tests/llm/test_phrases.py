@@ -66,3 +66,23 @@ def test_scores_past_64_bits_are_exact(spark, monkeypatch):
     monkeypatch.setattr(P, "frequent_phrases", lambda *_: found)
     docs = spark.createDataFrame([], "text string, lang string")
     assert P.collocations(docs).first()["score"] == 1000 * a * n // (left * right)
+
+
+def test_each_phrase_is_read_from_one_text(spark, monkeypatch):
+    """However many texts and partitions hold a phrase, it is written out once."""
+    read = []
+    plain = P._read_phrases
+    monkeypatch.setattr(P, "_read_phrases", lambda *given: read.append(plain(*given)) or read[0])
+    docs = spark.createDataFrame([(f"the  grid at noon {i}", "en") for i in range(400)], "text string, lang string").repartition(8)
+    found = {r["phrase"]: r["n"] for r in P.frequent_phrases(docs, 100, 3).collect()}
+    phrases = ["the", "grid", "at", "noon", "the grid", "grid at", "at noon", "the grid at", "grid at noon"]
+    assert found == dict.fromkeys(phrases, 400) | {None: 2000}
+    assert sorted(r["phrase"] for r in read[0].where("phrase is not null").collect()) == sorted(phrases)
+
+
+def test_words_that_are_nearly_alike_have_hashes_of_their_own():
+    words = {"a" * n for n in range(1, 200)} | {"a\0", "a\0\0"} | {f"{i:08}{j:08}" for i in range(200) for j in range(200)}
+    words |= {"x" * n + c + "x" * (100 - n) for n in range(100) for c in "bc"}
+    part = P.slice_of([" ".join(words), "b. B"], "en")
+    assert len(set(part.hashes.tolist()) - {0}) == len(words | {"b"})
+    assert len(set(part.texts.tolist())) == 2
