@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from gridcast.operators.models.forest import fit_forest, forest_regression, pred
 from gridcast.operators.models.knn import knn_regression
 from gridcast.operators.models.linear import linear_trend
 from gridcast.operators.models.points import horizon_points
-from gridcast.operators.models.recurrent import Network, NetworkConfig, huber, huber_grad, train
+from gridcast.operators.models.recurrent import Network, NetworkConfig, Training, huber, huber_grad, train, train_all
+from gridcast.operators.models.sequence import sequence_forecast, whole_regions
 
 
 @pytest.fixture()
@@ -176,6 +178,68 @@ def test_network_gradients_and_stopping():
         assert best == epochs - 10
 
 
+def large_series(seed, months):
+    """Unscaled samples of a series of large values, in time order."""
+    t = np.arange(months) / 12
+    v = np.random.default_rng(seed).normal(900 * (seed + 1), 60, months)
+    return np.stack([np.stack([t[i:i + 4], v[i:i + 4]], 1) for i in range(months - 4)]), v[4:]
+
+
+def test_training_leaves_out_only_units_that_cannot_learn():
+    config = NetworkConfig(units=32, dense_units=8, max_epochs=4, dropout=0.0)
+    x, y = large_series(0, 24)
+    net, plain = (Network(2, config, np.random.default_rng(5)) for _ in range(2))
+    live, _ = net.learning_units(x.astype(np.float32))
+    assert 0 < len(live) < 16
+    history = train(net, x[:16], y[:16], x[16:], y[16:], np.random.default_rng(1))
+    for _ in history:
+        for start in (0, 8):
+            out, cache = plain.forward(x[start:start + 8].astype(np.float32))
+            plain.backward(huber_grad(out - y[start:start + 8], 1.0) / 8, cache)
+            plain.adam_step()
+    assert len(history) == 4
+    assert np.abs(net.flat - plain.flat).max() < 1e-5
+
+
+def test_networks_learn_the_same_alone_and_together():
+    config = NetworkConfig(units=16, dense_units=8, max_epochs=9, patience=3)
+
+    def trainings():
+        for seed, months in enumerate([24, 31, 24, 26, 13, 24, 25]):
+            x, y = large_series(seed, months)
+            rng = np.random.default_rng(seed)
+            yield Training(Network(2, config, rng), x[:-4], y[:-4], x[-4:], y[-4:], rng)
+
+    together, alone = list(trainings()), list(trainings())
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("gridcast.operators.models.recurrent.STACK", 3)
+        train_all(together)
+    for a, b in zip(together, alone, strict=True):
+        train_all([b])
+        assert np.allclose(a.history, b.history, rtol=1e-4)
+        assert np.abs(a.net.flat - b.net.flat).max() < 1e-4
+
+
+def test_regions_cut_apart_between_batches_stay_whole():
+    rows = pd.DataFrame({"region": list("aabbbc"), "n": range(6)})
+    found = [part["n"].tolist() for part in whole_regions([rows[:1], rows[1:3], rows[3:4], rows[4:]])]
+    assert found == [[0, 1], [2, 3, 4], [5]]
+
+
+def test_every_region_trains_whatever_the_number_of_shuffle_partitions(spark):
+    rows = [(f"R{r}", f"{2015 + m // 12}-{m % 12:02d}", float(100 * r + m)) for r in range(5) for m in range(20)]
+    series = SR.monthly_series(spark.createDataFrame(rows, "region STRING, period STRING, power_gen DOUBLE"))
+    config = NetworkConfig(units=4, dense_units=4, max_epochs=2)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism * 8))
+    try:
+        found = (sequence_forecast(SP.chronological_split(SR.sliding_sequences(series)), SR.forecast_window(series), config)
+                 .groupBy("region").pivot("role", ["test", "forecast", "history"]).count().collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, found)) == [(f"R{r}", 2, 1, 2) for r in range(5)]
+
+
 def test_network_updates_follow_adam():
     config = NetworkConfig()
     net = Network(2, config, np.random.default_rng(0))
