@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridcast.functions.dates import month_label, month_start
 from gridcast.operators.summaries import valid_balance
@@ -49,12 +50,29 @@ def _maintain(spark: SparkSession, stream: DataFrame, checkpoint: str, results:
         table.upsert(batch_id, batch, RESULT_KEY)
         batch.unpersist()
 
-    query = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(upsert).trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(upsert).trigger(availableNow=True))
+    _start_with_small_state(spark, writer).awaitTermination()
     return table.read()
 
 
+def _start_with_small_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query whose state has at most one partition per core.
+
+    Every micro-batch opens and commits each partition of the state, however
+    little it holds.  The state has one row per region and month, so it need
+    not be dealt into as many parts as large tables.  A query takes its number
+    of partitions from the session when it first starts, and keeps it.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_monthly_stream(spark: SparkSession, source: str, checkpoint: str, results: str,
                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Process every file now in ``source`` and return the results table.

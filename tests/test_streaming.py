@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from gridcast.streaming.ingest import earlier_lines, run_feed_ingest_stream
-from gridcast.streaming.monthly import BALANCE_SCHEMA, run_watermarked_stream
+from gridcast.streaming.monthly import BALANCE_SCHEMA, run_monthly_stream, run_watermarked_stream
 from gridcast.streaming.revisions import ReportStore
 from gridcast.streaming.upsert import MonthlySummaryStore, batch_totals
 
@@ -38,6 +38,20 @@ def test_closed_months_do_not_depend_on_batches(spark, tmp_path):
     assert found[0] == found[1] == [("AA", date(2020, 1, 1), "2020-00", 2, 15.0), ("AA", date(2020, 2, 1), "2020-01", 1, 5.0)]
 
 
+def test_state_has_at_most_a_partition_per_core(spark, tmp_path):
+    reports(spark, ((2020, 1, 5), (2020, 1, 6), 10), ((2020, 1, 9), (2020, 1, 10), 20)).write.parquet(str(tmp_path / "in/delivery=0"))
+    setting = "spark.sql.shuffle.partitions"
+    before, cores = spark.conf.get(setting), spark.sparkContext.defaultParallelism
+    spark.conf.set(setting, str(cores + 5))
+    try:
+        means = run_monthly_stream(spark, str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "out"))
+        assert spark.conf.get(setting) == str(cores + 5)
+    finally:
+        spark.conf.set(setting, before)
+    assert [tuple(r) for r in means.collect()] == [("AA", date(2020, 1, 1), "2020-00", 2, 15.0)]
+    assert len([p for p in (tmp_path / "ck/state/0").iterdir() if p.name.isdigit()]) == cores
+
+
 def test_redelivered_line_is_typed_once(spark, tmp_path):
     row = ("plants/f1", 1, "plants", "p1,AA,Wind")
     for number in range(2):
